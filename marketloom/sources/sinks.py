@@ -46,3 +46,30 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
 
 def with_year(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col))
+
+
+def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                      partition_col: str, combine=None) -> str:
+    """Merge ``updates`` into the table at ``path`` by key, rewriting only the
+    partitions the updates touch (dynamic partition overwrite).
+
+    ``combine(existing_and_updates)`` reduces rows of one key to the row to
+    keep; by default the update replaces the existing row. Inputs are
+    checkpointed before the write so that the write never reads the files it
+    replaces; a replayed batch produces the same partitions again.
+    """
+    from ..session import cut_lineage
+    updates = cut_lineage(updates)
+    merged = updates
+    if path_exists(spark, path):
+        parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        current = spark.read.parquet(path).where(F.col(partition_col).isin(parts))
+        if combine is None:
+            kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+            merged = kept.unionByName(updates)
+        else:
+            merged = combine(current.unionByName(updates))
+        merged = cut_lineage(merged)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    return path
