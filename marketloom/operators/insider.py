@@ -44,7 +44,7 @@ def summary_by_ticker(clean: DataFrame) -> DataFrame:
 def insider_identity(name) -> F.Column:
     """Name identity ignoring case and spacing: trimmed, inner white-space runs
     collapsed, case-folded (upper then lower folds e.g. 'ß' to 'ss')."""
-    collapsed = F.regexp_replace(F.trim(F.regexp_replace(name, r"\s+", " ")), r"^ | $", "")
+    collapsed = F.trim(F.regexp_replace(name, r"(?U)\s+", " "))
     return F.lower(F.upper(collapsed))
 
 

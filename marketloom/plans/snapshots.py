@@ -211,19 +211,23 @@ def news_articles_job(spark: SparkSession, root: str) -> DataFrame:
     news = _objects(spark, root, "news").withColumn("j", F.from_json("payload", NEWS_SCHEMA))
     sight = news.select("snapshot_id", "ticker", "fetched_at", F.posexplode("j.data").alias("pos", "a"))
     sight = sight.where(F.col("a.uuid").isNotNull())
-    related = F.array_union(F.coalesce(F.col("a.relatedTickers"), F.array().cast("array<string>")),
-                            F.array(F.col("ticker")))
     chosen = F.struct(F.col("a.title").alias("title"), F.col("a.publisher").alias("publisher"),
                       F.col("a.link").alias("link"),
                       F.timestamp_seconds(_to_long(F.col("a.providerPublishTime"))).alias("published_at"),
                       F.coalesce(F.size("a.thumbnail.resolutions"), F.lit(0)).cast("int").alias("n_thumbnails"))
     order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "snapshot_id", (-F.col("pos")))
     per = sight.groupBy(F.col("a.uuid").alias("uuid")).agg(
-        F.max_by(chosen, order).alias("c"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(related)))).alias("related_tickers"),
-        F.count(F.lit(1)).alias("n_sightings"))
-    return per.select("uuid", "c.title", "c.publisher", "c.link", "c.published_at",
-                      F.array_compact("related_tickers").alias("related_tickers"), "n_sightings", "c.n_thumbnails")
+        F.max_by(chosen, order).alias("c"), F.count(F.lit(1)).alias("n_sightings"))
+    # Related tickers are de-duplicated per (article, ticker) before they are
+    # gathered, so an article seen in many snapshots gathers each ticker once.
+    tickers = sight.select(F.col("a.uuid").alias("uuid"), F.explode(F.array_union(
+        F.coalesce(F.col("a.relatedTickers"), F.array().cast("array<string>")), F.array(F.col("ticker"))))
+        .alias("t")).where(F.col("t").isNotNull()).distinct()
+    related = tickers.groupBy("uuid").agg(F.sort_array(F.collect_list("t")).alias("related_tickers"))
+    out = per.join(related, "uuid", "left")
+    return out.select("uuid", "c.title", "c.publisher", "c.link", "c.published_at",
+                      F.coalesce("related_tickers", F.array().cast("array<string>")).alias("related_tickers"),
+                      "n_sightings", "c.n_thumbnails")
 
 
 FILINGS_SCHEMA = ("struct<data:array<struct<date:string,type:string,title:string,edgarUrl:string,"
