@@ -20,6 +20,7 @@ ORACLE_FILES = {
     "insider_summary_by_ticker": "insider_summary.sql",
     "curate_statements": "curated_statements.sql",
     "category_codes": "category_codes.sql",
+    "minimum_slice_pe": "minimum_slice_pe.sql",
 }
 
 
