@@ -102,19 +102,37 @@ def panel_numeric_columns(df: DataFrame) -> list[str]:
 
 # --- jobs ------------------------------------------------------------------
 
+def merge_bar_winners(spark: SparkSession, landed: DataFrame, path: str) -> str:
+    """Merge landed fetches into the bar-winners table (one row per ticker and
+    trading day with its fetch and validity), rewriting only the months the
+    fetches touch. The latest fetch wins whatever the arrival order, so a
+    rerun, or a resumed run, leaves the table unchanged."""
+    from ..sources.sinks import upsert_partitions
+
+    def month(df):
+        return df.withColumn("month", F.date_format("date", "yyyy-MM"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        best = bars_ops.latest_fetch_per_day(rows.drop("reject_reason", "month"))
+        return month(bars_ops.classify_bars(best))
+
+    best = bars_ops.classify_bars(bars_ops.latest_fetch_per_day(bars_ops.normalize_landed_bars(landed)))
+    return upsert_partitions(spark, month(best), path, ["ticker", "date"], "month", combine=combine)
+
+
 def upsert_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge landed price fetches into the daily bars table (latest fetch wins)
-    and write invalid winners to a quarantine table."""
-    from ..sources.sinks import overwrite_table
+    """Merge landed price fetches into the daily bars table (latest fetch wins);
+    invalid winners stay in the table's quarantine view, never replaced by an
+    older fetch."""
     prepare(spark)
-    landed = landing.read_price_bars(spark, root)
-    chosen = bars_ops.classify_bars(bars_ops.latest_fetch_per_day(bars_ops.normalize_landed_bars(landed)))
-    state_path = overwrite_table(chosen, table_dir(spark, root, "bar_winners"), partition_by=None)
-    state = spark.read.parquet(state_path)
-    overwrite_table(state.where(F.col("reject_reason").isNotNull()), table_dir(spark, root, "bar_quarantine"))
-    path = overwrite_table(state.where(F.col("reject_reason").isNull()).select(*bars_ops.BAR_COLUMNS),
-                           table_dir(spark, root, "daily_bars"))
-    return spark.read.parquet(path)
+    path = merge_bar_winners(spark, landing.read_price_bars(spark, root), table_dir(spark, root, "bar_winners"))
+    return spark.read.parquet(path).where(F.col("reject_reason").isNull()).select(*bars_ops.BAR_COLUMNS)
+
+
+def bar_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined bars of the bar-winners table, with their reason."""
+    path = table_dir(spark, root, "bar_winners")
+    return spark.read.parquet(path).where(F.col("reject_reason").isNotNull()).drop("month")
 
 
 def curate_statements_job(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,40 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return path
+
+
+def publish_version(spark: SparkSession, df: DataFrame, base: str, partition_by: list[str] | None = None,
+                    fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version under ``base`` and publish it atomically.
+
+    The data goes to a fresh folder; only after the write has completed is a
+    marker file created under ``base/_published``. Readers take the newest
+    published version, so they see either the previous export or the new one,
+    never a half-written folder. Earlier versions are left in place.
+    """
+    import time
+    import uuid
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base}/{version}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{base}/_published/{version}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, False).close()
+    return path
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Folder of the newest published version under ``base``."""
+    jvm = spark.sparkContext._jvm
+    marker_dir = jvm.org.apache.hadoop.fs.Path(f"{base}/_published")
+    fs = marker_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker_dir):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(marker_dir))
+    return f"{base}/{names[-1]}" if names else None

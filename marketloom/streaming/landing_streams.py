@@ -52,25 +52,16 @@ def _month(c: str):
 
 # --- daily bars ----------------------------------------------------------------
 
-def _latest_per_key(df: DataFrame) -> DataFrame:
-    return bars_ops.latest_fetch_per_day(df)
-
-
 def stream_daily_bars(spark: SparkSession, root: str, out: str) -> str:
-    """Keep the bar-winners table (one row per ticker and day, with its fetch
-    and validity) current as fetches land. A late fetch never overrides a
-    winner with a later fetched_at: every merge re-picks the latest."""
+    """Keep the bar-winners table current as fetches land: each micro-batch is
+    merged like a batch upsert, so a late fetch never overrides a winner with
+    a later fetched_at."""
+    from ..plans.panel import merge_bar_winners
     prepare(spark)
     winners = f"{out}/winners"
 
-    def combine(rows: DataFrame) -> DataFrame:
-        best = _latest_per_key(rows.drop("reject_reason", "month"))
-        return bars_ops.classify_bars(best).withColumn("month", _month("date"))
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        best = bars_ops.classify_bars(_latest_per_key(bars_ops.normalize_landed_bars(df)))
-        upsert_partitions(spark, best.withColumn("month", _month("date")), winners, ["ticker", "date"],
-                          "month", combine=combine)
+        merge_bar_winners(spark, df, winners)
 
     _run(read_landing_stream(spark, root, "price_bars"), batch, f"{out}/_checkpoint")
     return winners
