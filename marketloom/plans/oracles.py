@@ -21,6 +21,15 @@ ORACLE_FILES = {
     "curate_statements": "curated_statements.sql",
     "category_codes": "category_codes.sql",
     "minimum_slice_pe": "minimum_slice_pe.sql",
+    "statement_wide_annual": "statement_wide_annual.sql",
+    "per_share_metrics": "per_share_metrics.sql",
+    "margins_by_period": "margins_by_period.sql",
+    "liquidity_ratios": "liquidity_ratios.sql",
+    "leverage_ratios": "leverage_ratios.sql",
+    "return_ratios": "return_ratios.sql",
+    "cash_flow_ratios": "cash_flow_ratios.sql",
+    "expense_totals": "expense_totals.sql",
+    "altman_z_score": "altman_z_score.sql",
 }
 
 

@@ -130,9 +130,19 @@ def upsert_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined bars of the bar-winners table, with their reason."""
-    path = table_dir(spark, root, "bar_winners")
-    return spark.read.parquet(path).where(F.col("reject_reason").isNotNull()).drop("month")
+    """Bars whose latest fetch failed validation, with the reason, after
+    merging the landed fetches into the bar-winners table."""
+    prepare(spark)
+    path = merge_bar_winners(spark, landing.read_price_bars(spark, root), table_dir(spark, root, "bar_winners"))
+    return (spark.read.parquet(path).where(F.col("reject_reason").isNotNull())
+            .select("ticker", "date", "open", "high", "low", "close", "volume", "fetch_id", "fetched_at",
+                    "reject_reason"))
+
+
+def statement_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed statement rows whose period end cannot be parsed, kept for review."""
+    prepare(spark)
+    return st_ops.statement_quarantine(landing.read_statement_items(spark, root))
 
 
 def curate_statements_job(spark: SparkSession, root: str) -> DataFrame:
