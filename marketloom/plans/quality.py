@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import finite_or_null, is_missing
+from ..session import cut_lineage
 from ..operators import profiling
 from ..operators.statements import FORMULA_ITEMS, item_key
 from .panel import curated_statements, panel, panel_numeric_columns
@@ -20,7 +21,8 @@ PRICE_TARGETS = ["open", "high", "low", "close"]
 
 
 def _panel_and_columns(spark: SparkSession, root: str):
-    pn = panel(spark, root)
+    """The panel, materialized once because audits read it in several passes."""
+    pn = cut_lineage(panel(spark, root))
     return pn, panel_numeric_columns(pn)
 
 
@@ -108,7 +110,7 @@ def diagnose_statement_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_numeric_job(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     pn, cols = _panel_and_columns(spark, root)
-    prof = profiling.column_profile(pn, cols, exact_quantiles=exact)
+    prof = profiling.column_profile(pn, cols, exact=exact)
     return prof.select("column", "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
@@ -125,7 +127,7 @@ def panel_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def non_finite_audit_job(spark: SparkSession, root: str) -> DataFrame:
     pn, cols = _panel_and_columns(spark, root)
-    prof = profiling.column_profile(pn, cols, exact_quantiles=False, approx_accuracy=100)
+    prof = profiling.column_profile(pn, cols, exact=False, approx_accuracy=100)
     return prof.select("column", "n_infinite", "n_nan", "n_beyond_float32")
 
 
@@ -183,7 +185,7 @@ def _count_outside(pn: DataFrame, fences: DataFrame) -> DataFrame:
 
 def iqr_outlier_counts_job(spark: SparkSession, root: str) -> DataFrame:
     pn, cols = _panel_and_columns(spark, root)
-    fences = _iqr(profiling.column_profile(pn, cols, exact_quantiles=True))
+    fences = _iqr(profiling.column_profile(pn, cols, exact=True))
     out = _count_outside(pn, fences)
     return out.select("column", "q1", "q3", "lower", "upper", "n_outliers",
                       (F.col("n_outliers") > 0).alias("has_outliers"))
@@ -191,14 +193,14 @@ def iqr_outlier_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def iqr_outliers_approx_job(spark: SparkSession, root: str) -> DataFrame:
     pn, cols = _panel_and_columns(spark, root)
-    fences = _iqr(profiling.column_profile(pn, cols, exact_quantiles=False))
+    fences = _iqr(profiling.column_profile(pn, cols, exact=False))
     out = _count_outside(pn, fences)
     return out.select("column", "n_values", "q1", "q3", "lower", "upper", "n_outliers")
 
 
 def median_imputation_job(spark: SparkSession, root: str) -> DataFrame:
     pn, cols = _panel_and_columns(spark, root)
-    prof = profiling.column_profile(pn, cols, exact_quantiles=True)
+    prof = profiling.column_profile(pn, cols, exact=True)
     return prof.select("column", "median", F.col("n_missing").alias("n_imputed"))
 
 
@@ -247,7 +249,7 @@ def readiness_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per panel column: type, missing, infinite, summary statistics, low
     variance and the columns it is highly correlated with."""
     pn, cols = _panel_and_columns(spark, root)
-    prof = profiling.column_profile(pn, cols, exact_quantiles=True)
+    prof = profiling.column_profile(pn, cols, exact=True)
     high = highly_correlated(profiling.pairwise_correlations(pn, cols))
     both = high.select("column_a", "column_b").unionByName(
         high.select(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b")))

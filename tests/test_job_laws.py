@@ -139,3 +139,33 @@ def test_panel_rows_do_not_depend_on_other_tickers(spark, without_one_ticker):
     got = to_pandas(part.drop("statement_values"))
     want = to_pandas(full.drop("statement_values"))
     assert_frames_match(got, want, ["ticker", "date"])
+
+
+@pytest.mark.parametrize("folder", [ODD, "sf0.001"])
+def test_exact_quartiles_match_numpy(spark, folder):
+    import numpy as np
+    root = data_dir(folder)
+    got = to_pandas(quality.describe_numeric_job(spark, root)).set_index("column")
+    pn = to_pandas(panel.panel(spark, root))
+    for c in got.index:
+        vals = pd.to_numeric(pn[c], errors="coerce").astype(float).to_numpy()
+        vals = vals[np.isfinite(vals)]
+        for q, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+            want = float(np.percentile(vals, q * 100)) if len(vals) else None
+            have = got.loc[c, name]
+            if want is None:
+                assert pd.isna(have)
+            else:
+                assert have == pytest.approx(want, rel=1e-9, abs=1e-9), (c, name)
+        assert got.loc[c, "count"] == len(vals)
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    from marketloom.operators import profiling
+    rows = [(0.0,)] * 5000 + [(float(i),) for i in range(1, 11)] + [(None,), (float("nan"),), (float("inf"),)]
+    df = spark.createDataFrame(rows, "x double")
+    q = profiling.exact_quantiles(df, ["x"], probs=(0.25, 0.5, 0.999, 1.0))
+    import numpy as np
+    vals = np.array([0.0] * 5000 + list(range(1, 11)), dtype=float)
+    for p in (0.25, 0.5, 0.999, 1.0):
+        assert q[("x", p)] == pytest.approx(float(np.percentile(vals, p * 100)))
