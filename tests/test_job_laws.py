@@ -169,3 +169,18 @@ def test_exact_quantiles_with_heavy_ties(spark):
     vals = np.array([0.0] * 5000 + list(range(1, 11)), dtype=float)
     for p in (0.25, 0.5, 0.999, 1.0):
         assert q[("x", p)] == pytest.approx(float(np.percentile(vals, p * 100)))
+
+
+def test_exact_quantiles_narrowing_passes(spark):
+    import numpy as np
+    from marketloom.operators import profiling
+    rng = np.random.default_rng(7)
+    a = np.round(rng.normal(100, 30, 20000), 1)          # many ties after rounding
+    b = rng.exponential(5, 20000)
+    b[:3000] = 0.0
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
+    q = profiling.exact_quantiles(df, ["a", "b"], probs=probs, bracket_values=40, grid=50)
+    for name, vals in (("a", a), ("b", b)):
+        for p in probs:
+            assert q[(name, p)] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12), (name, p)
