@@ -184,3 +184,13 @@ def test_exact_quantiles_narrowing_passes(spark):
     for name, vals in (("a", a), ("b", b)):
         for p in probs:
             assert q[(name, p)] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12), (name, p)
+
+
+def test_streams_resume_without_duplicates(spark):
+    root = data_dir(ODD)
+    first = landing_streams.stream_snapshot_decode_job(spark, root).count()
+    again = landing_streams.stream_snapshot_decode_job(spark, root).count()
+    assert first == again
+    bars1 = landing_streams.stream_upsert_daily_bars_job(spark, root).count()
+    bars2 = landing_streams.stream_upsert_daily_bars_job(spark, root).count()
+    assert bars1 == bars2 == panel.daily_bars(spark, root).count()
