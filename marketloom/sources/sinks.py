@@ -54,14 +54,16 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     partitions the updates touch (dynamic partition overwrite).
 
     ``combine(existing_and_updates)`` reduces rows of one key to the row to
-    keep; by default the update replaces the existing row. Inputs are
-    checkpointed before the write so that the write never reads the files it
-    replaces; a replayed batch produces the same partitions again.
+    keep; by default the update replaces the existing row. When the table
+    exists, the merged rows are checkpointed before the write so that the
+    write never reads the files it replaces; a replayed batch produces the
+    same partitions again.
     """
     from ..session import cut_lineage
-    updates = cut_lineage(updates)
     merged = updates
     if path_exists(spark, path):
+        # read twice below (touched partitions, then the merge)
+        updates = cut_lineage(updates)
         parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
         current = spark.read.parquet(path).where(F.col(partition_col).isin(parts))
         if combine is None:

@@ -94,16 +94,19 @@ def stream_insider_totals(spark: SparkSession, root: str, out: str) -> str:
     trades_path, totals_path = f"{out}/trades", f"{out}/totals"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.select(*ins_ops.TRADE_IDENTITY).dropDuplicates()
-        fresh = fresh.withColumn("trade_date", exchange_date("start_date")) \
-            .withColumn("month", _month("trade_date"))
+        trades = cut_lineage(df.select(*ins_ops.TRADE_IDENTITY).dropDuplicates()
+                             .withColumn("trade_date", exchange_date("start_date"))
+                             .withColumn("month", _month("trade_date")))
+        fresh = trades
         if path_exists(spark, trades_path):
-            months = [r[0] for r in fresh.select("month").distinct().collect()]
+            months = [r[0] for r in trades.select("month").distinct().collect()]
             known = spark.read.parquet(trades_path).where(F.col("month").isin(months))
-            fresh = fresh.join(known, _identity_condition(fresh, known), "left_anti")
-        fresh = cut_lineage(fresh)
+            fresh = trades.join(known, _identity_condition(trades, known), "left_anti")
         fresh.write.mode("append").partitionBy("month").parquet(trades_path)
-        days = fresh.select("ticker", "trade_date", "month").distinct()
+        # Totals are recomputed for every day the batch mentions, not only for
+        # days with new trades, so a batch replayed after a stop between the
+        # two writes still brings the totals up to date.
+        days = trades.select("ticker", "trade_date", "month").distinct()
         months = [r[0] for r in days.select("month").distinct().collect()]
         if not months:
             return
