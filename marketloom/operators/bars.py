@@ -69,3 +69,13 @@ def bar_quarantine(landed: DataFrame) -> DataFrame:
     """Chosen bars that failed validation, with their reason."""
     chosen = classify_bars(latest_fetch_per_day(normalize_landed_bars(landed)))
     return chosen.where(F.col("reject_reason").isNotNull())
+
+
+def bars_for_universe(bars: DataFrame, universe: DataFrame, as_of, days: int = 730) -> DataFrame:
+    """Daily bars of the listed tickers over the ``days`` calendar days before
+    ``as_of`` (a date or date string). The date predicate is pushed to the
+    scan; the universe filter is a semi-join, which AQE broadcasts when the
+    universe is small at run time."""
+    start = F.date_sub(F.lit(as_of).cast("date"), days)
+    window = bars.where((F.col("date") >= start) & (F.col("date") < F.lit(as_of).cast("date")))
+    return window.join(universe.select("ticker").distinct(), "ticker", "left_semi")

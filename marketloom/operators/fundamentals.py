@@ -114,10 +114,16 @@ def altman_z(g: Getter) -> dict[str, Column]:
     return {"altman_z_score": finite_or_null(z)}
 
 
-def valuation(g: Getter, close: Column | None = None) -> dict[str, Column]:
+def valuation(g: Getter, close: Column | None = None, price_scale: float = 1.0) -> dict[str, Column]:
     """Daily valuation ratios from a bar's close and its statement values.
-    Units as stored: prices and statements are not converted."""
+
+    By default units are as stored (prices in the listing currency, e.g. pence,
+    against statements in the reporting currency); ``price_scale`` converts the
+    close first (0.01 turns pence into pounds).
+    """
     close = F.col("close") if close is None else close
+    if price_scale != 1.0:
+        close = close * F.lit(price_scale)
     shares = g("balance_sheet", "Share Issued")
     eps = safe_divide(g("income_stmt", "Net Income"), shares)
     pe = safe_divide(close, eps)

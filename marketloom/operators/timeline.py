@@ -78,6 +78,16 @@ def annual_periods(curated: DataFrame) -> DataFrame:
             .select("ticker", "period_end").distinct())
 
 
+def visible_periods(curated: DataFrame, lag_days: int = 0) -> DataFrame:
+    """Annual periods with the date from which bars may see them.
+
+    ``lag_days`` models a publication delay: a period becomes visible that
+    many days after it ends (0 = from its period end, no delay).
+    """
+    periods = annual_periods(curated)
+    return periods.withColumn("visible_from", F.date_add("period_end", lag_days))
+
+
 def carried_statement_values(curated: DataFrame, matched: DataFrame) -> DataFrame:
     """For each matched (ticker, period_end), the statement-values map a bar
     matched to it carries.
@@ -104,12 +114,49 @@ def carried_statement_values(curated: DataFrame, matched: DataFrame) -> DataFram
     return per_period.select("ticker", "period_end", folded.alias("statement_values"))
 
 
-def bars_with_statements(bars: DataFrame, curated: DataFrame) -> DataFrame:
-    """Each daily bar with its matched annual period and carried statement values."""
-    aligned = cut_lineage(align_asof(bars, periods=annual_periods(curated)))
+def bars_with_statements(bars: DataFrame, curated: DataFrame, lag_days: int = 0) -> DataFrame:
+    """Each daily bar with its matched annual period and carried statement values.
+
+    With ``lag_days`` > 0 a bar sees a period only once it is published
+    ``lag_days`` after its end.
+    """
+    if lag_days:
+        aligned = cut_lineage(align_asof_visible(bars, visible_periods(curated, lag_days)))
+    else:
+        aligned = cut_lineage(align_asof(bars, periods=annual_periods(curated)))
     return attach_statement_values(aligned, curated)
 
 
+def align_asof_visible(bars: DataFrame, periods: DataFrame) -> DataFrame:
+    """As ``align_asof`` for periods with a separate ``visible_from`` date:
+    the timeline is ordered by visibility, the period end is what is carried."""
+    right = periods.select("ticker", F.col("visible_from").alias("date"), "period_end")
+    full = (bars.select(*bars.columns, F.lit(_BAR).alias("_side"), F.lit(None).cast("date").alias("period_end"))
+            .unionByName(right.withColumn("_side", F.lit(_RIGHT)), allowMissingColumns=True))
+    out = full.select(*bars.columns, "_side",
+                      F.last("period_end", ignorenulls=True).over(_timeline_window()).alias("period_end"))
+    return out.where(F.col("_side") == _BAR).drop("_side")
+
+
+def insider_since_previous_bar(bars: DataFrame, insider_days: DataFrame) -> DataFrame:
+    """Insider totals booked once, on the first bar on or after each trade day
+    (no repetition on later bars): per bar, the sum over the insider days after
+    the previous bar and up to this one; 0 when none."""
+    cols = ["shares", "value", "transaction_count"]
+    right = insider_days.select("ticker", F.col("trade_date").alias("date"),
+                                *[F.col(c).alias(f"_{c}") for c in cols], F.lit(_RIGHT).alias("_side"))
+    left = bars.select(*bars.columns, F.lit(_BAR).alias("_side"))
+    full = left.unionByName(right, allowMissingColumns=True)
+    w = _timeline_window()
+    running = full.select(*bars.columns, "_side",
+                          *[F.sum(F.coalesce(f"_{c}", F.lit(0))).over(w).alias(f"_cum_{c}") for c in cols])
+    only_bars = running.where(F.col("_side") == _BAR)
+    wb = Window.partitionBy("ticker").orderBy("date")
+    return only_bars.select(*bars.columns, *[
+        (F.col(f"_cum_{c}") - F.coalesce(F.lag(f"_cum_{c}").over(wb), F.lit(0))).alias(f"insider_{c}")
+        for c in cols])
+
+
 def attach_statement_values(aligned: DataFrame, curated: DataFrame) -> DataFrame:
     """Join carried maps onto bars that already carry ``period_end``.
 

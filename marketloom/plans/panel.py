@@ -66,6 +66,27 @@ def insider_attached(aligned: DataFrame) -> DataFrame:
     })
 
 
+def attach_insider(bars: DataFrame, days: DataFrame, carry: bool = True) -> DataFrame:
+    """Insider totals per bar and their running sums.
+
+    ``carry=True``: each bar takes the latest trade day's totals, so a day's
+    totals repeat until the next trade day (the panel's definition).
+    ``carry=False``: each trade day is booked once, on the first bar on or
+    after it.
+    """
+    if carry:
+        return insider_attached(timeline.align_asof(bars, insider_days=days))
+    booked = timeline.insider_since_previous_bar(bars, days).withColumns({
+        "insider_shares": F.col("insider_shares").cast("bigint"),
+        "insider_transaction_count": F.col("insider_transaction_count").cast("bigint")})
+    w = ind.cumulative()
+    return booked.withColumns({
+        "insider_cumulative_shares": F.sum("insider_shares").over(w).cast("bigint"),
+        "insider_cumulative_value": F.sum("insider_value").over(w),
+        "insider_cumulative_transactions": F.sum("insider_transaction_count").over(w).cast("bigint"),
+    })
+
+
 def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame) -> DataFrame:
     """One row per daily bar with statement values, indicators, target and
     insider totals.
@@ -278,3 +299,11 @@ def rolling_price_volatility_job(spark: SparkSession, root: str) -> DataFrame:
 
 def momentum_10_job(spark: SparkSession, root: str) -> DataFrame:
     return ind.momentum(_bars(spark, root, "close")).drop("close")
+
+
+def net_insider(df: DataFrame, mode: str = "level") -> DataFrame:
+    """``net_insider_transactions``: the insider shares carried by each bar
+    (``'level'``), or their change from the previous bar (``'diff'``)."""
+    c = F.col("insider_shares")
+    value = c if mode == "level" else c - F.lag("insider_shares").over(ind.by_ticker())
+    return df.withColumn("net_insider_transactions", value)

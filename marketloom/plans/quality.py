@@ -8,6 +8,8 @@ literals rather than joined with a cross join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,8 +142,9 @@ def low_variance_columns_job(spark: SparkSession, root: str, threshold: float =
     return out.where(F.col("variance") < threshold)
 
 
-def zscore_outlier_rows_job(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
-    """Rows whose |z| exceeds the threshold in every panel column at once."""
+def zscore_outlier_rows_job(spark: SparkSession, root: str, threshold: float = 3.0, how: str = "all") -> DataFrame:
+    """Rows whose |z| exceeds the threshold in every panel column at once
+    (``how='all'``), or in at least one (``how='any'``)."""
     pn, cols = _panel_and_columns(spark, root)
     stats = pn.agg(*[F.avg(finite_or_null(F.col(c).cast("double"))).alias(f"a{i}") for i, c in enumerate(cols)],
                    *[F.stddev_pop(finite_or_null(F.col(c).cast("double"))).alias(f"s{i}")
@@ -154,9 +157,8 @@ def zscore_outlier_rows_job(spark: SparkSession, root: str, threshold: float = 3
         else:
             zs.append(F.abs((F.col(c).cast("double") - F.lit(mean)) / F.lit(std)))
     df = pn.select("ticker", "date", *[z.alias(f"_z{i}") for i, z in enumerate(zs)])
-    cond = F.lit(True)
-    for i in range(len(cols)):
-        cond = cond & F.coalesce(F.col(f"_z{i}") > threshold, F.lit(False))
+    flags = [F.coalesce(F.col(f"_z{i}") > threshold, F.lit(False)) for i in range(len(cols))]
+    cond = reduce(lambda a, b: a & b, flags) if how == "all" else reduce(lambda a, b: a | b, flags)
     return df.where(cond).select("ticker", "date", F.least(*[F.col(f"_z{i}") for i in range(len(cols))])
                                  .alias("min_abs_z"))
 

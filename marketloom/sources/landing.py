@@ -128,3 +128,21 @@ def read_vendor_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_label_map(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "label_map")
+
+
+def read_tickers(spark: SparkSession, path: str) -> DataFrame:
+    """A ticker list: the first column of a headerless CSV, one symbol per
+    line. A 'Ticker' header line, written by some list exporters, is dropped;
+    blank lines are skipped."""
+    from pyspark.sql import functions as F
+    df = spark.read.schema("ticker string").option("header", "false").csv(path)
+    t = F.trim(F.col("ticker"))
+    return df.select(t.alias("ticker")).where(t.isNotNull() & (t != "") & (F.lower(t) != "ticker"))
+
+
+def read_panel_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A headed panel CSV (as written by the CSV export); empty fields are
+    missing. With no schema, column types are inferred."""
+    reader = spark.read.option("header", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
