@@ -30,6 +30,13 @@ ORACLE_FILES = {
     "cash_flow_ratios": "cash_flow_ratios.sql",
     "expense_totals": "expense_totals.sql",
     "altman_z_score": "altman_z_score.sql",
+    "daily_valuation_ratios": "daily_valuation_ratios.sql",
+    "dividend_ratios": "dividend_ratios.sql",
+    "period_growth": "period_growth.sql",
+    "rsi_14": "rsi_14.sql",
+    "bollinger_bands": "bollinger_bands.sql",
+    "rolling_price_volatility": "rolling_price_volatility.sql",
+    "insider_daily_attached": "insider_daily_attached.sql",
 }
 
 
