@@ -48,9 +48,10 @@ def insider_identity(name) -> F.Column:
     return F.lower(F.upper(collapsed))
 
 
-def distinct_insiders_approx(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_insiders_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct insider identities per ticker with a mergeable HLL
-    sketch: exact for small counts (coupon mode), about 1.6% error beyond."""
+    sketch: exact for small counts (coupon mode), about 0.8% standard error
+    beyond (lgK 14, 16 KB per ticker)."""
     named = clean.where(F.col("insider").isNotNull())
     return (named.groupBy("ticker")
             .agg(F.count(F.lit(1)).alias("n_trades"),

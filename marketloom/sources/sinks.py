@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    from ..session import cut_lineage as cut
+    return cut(df)
+
+
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                     partition_by: list[str] | None = None) -> str:
     """Append only the rows whose key is not in the table yet.
@@ -35,8 +40,20 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     """
     new = df.dropDuplicates(keys)
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        new = new.join(existing, keys, "left_anti")
+        existing = spark.read.parquet(path)
+        if partition_by:
+            # a key never moves between partitions, so only the partitions
+            # this batch writes to need to be looked up
+            new = cut_lineage(new)
+            touched = new.select(*partition_by).distinct().collect()
+            cond = F.lit(False)
+            for row in touched:
+                match = F.lit(True)
+                for c in partition_by:
+                    match = match & F.col(c).eqNullSafe(F.lit(row[c]))
+                cond = cond | match
+            existing = existing.where(cond)
+        new = new.join(existing.select(*keys), keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
