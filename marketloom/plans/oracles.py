@@ -37,6 +37,8 @@ ORACLE_FILES = {
     "bollinger_bands": "bollinger_bands.sql",
     "rolling_price_volatility": "rolling_price_volatility.sql",
     "insider_daily_attached": "insider_daily_attached.sql",
+    "piotroski_f_score": "piotroski_f_score.sql",
+    "revenue_growth_sticky": "revenue_growth_sticky.sql",
 }
 
 
