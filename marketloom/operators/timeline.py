@@ -29,7 +29,7 @@ def align_asof(bars: DataFrame, periods: DataFrame | None = None,
                insider_days: DataFrame | None = None) -> DataFrame:
     """Attach to each bar the latest period_end and the latest insider day.
 
-    ``periods``: (ticker, period_end) distinct annual periods.
+    ``periods``: (ticker, period_end[, visible_from]) distinct annual periods.
     ``insider_days``: (ticker, trade_date, shares, value, transaction_count).
     Returns the bar columns plus ``period_end`` and, when insider days are
     given, ``_ins`` (a struct of that day's totals or NULL).
@@ -59,7 +59,10 @@ def align_asof(bars: DataFrame, periods: DataFrame | None = None,
     if insider_days is not None:
         full = full.withColumn("_ins", F.lit(None).cast(ins_type))
     if periods is not None:
-        full = full.unionByName(right(periods, "period_end", F.col("period_end"),
+        # a period enters the timeline when it becomes visible (its end, or
+        # later when a publication lag applies) and carries its period end
+        date_col = "visible_from" if "visible_from" in periods.columns else "period_end"
+        full = full.unionByName(right(periods, date_col, F.col("period_end"),
                                       F.lit(None).cast(ins_type)))
     if insider_days is not None:
         ins = F.struct(F.col("shares").cast("bigint").alias("shares"),
@@ -120,24 +123,10 @@ def bars_with_statements(bars: DataFrame, curated: DataFrame, lag_days: int = 0)
     With ``lag_days`` > 0 a bar sees a period only once it is published
     ``lag_days`` after its end.
     """
-    if lag_days:
-        aligned = cut_lineage(align_asof_visible(bars, visible_periods(curated, lag_days)))
-    else:
-        aligned = cut_lineage(align_asof(bars, periods=annual_periods(curated)))
+    aligned = cut_lineage(align_asof(bars, periods=visible_periods(curated, lag_days)))
     return attach_statement_values(aligned, curated)
 
 
-def align_asof_visible(bars: DataFrame, periods: DataFrame) -> DataFrame:
-    """As ``align_asof`` for periods with a separate ``visible_from`` date:
-    the timeline is ordered by visibility, the period end is what is carried."""
-    right = periods.select("ticker", F.col("visible_from").alias("date"), "period_end")
-    full = (bars.select(*bars.columns, F.lit(_BAR).alias("_side"), F.lit(None).cast("date").alias("period_end"))
-            .unionByName(right.withColumn("_side", F.lit(_RIGHT)), allowMissingColumns=True))
-    out = full.select(*bars.columns, "_side",
-                      F.last("period_end", ignorenulls=True).over(_timeline_window()).alias("period_end"))
-    return out.where(F.col("_side") == _BAR).drop("_side")
-
-
 def insider_since_previous_bar(bars: DataFrame, insider_days: DataFrame) -> DataFrame:
     """Insider totals booked once, on the first bar on or after each trade day
     (no repetition on later bars): per bar, the sum over the insider days after

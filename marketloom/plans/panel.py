@@ -87,17 +87,25 @@ def attach_insider(bars: DataFrame, days: DataFrame, carry: bool = True) -> Data
     })
 
 
-def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame) -> DataFrame:
+def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame, lag_days: int = 0,
+                carry: bool = True) -> DataFrame:
     """One row per daily bar with statement values, indicators, target and
     insider totals.
 
+    ``lag_days`` delays when a fiscal period becomes visible (publication
+    lag; 0 = from its period end). ``carry=False`` books each insider day once
+    instead of repeating it on later bars.
+
     Plan shape: one exchange on ticker feeds the as-of timeline and every
     indicator window; the carried statement maps (one small row per ticker and
     fiscal period) join last.
     """
     base = bars.select("ticker", "date", "open", "high", "low", "close", "volume", "dividends")
-    aligned = timeline.align_asof(base, periods=timeline.annual_periods(curated), insider_days=days)
-    panel = insider_attached(aligned)
+    periods = timeline.visible_periods(curated, lag_days)
+    if carry:
+        panel = insider_attached(timeline.align_asof(base, periods=periods, insider_days=days))
+    else:
+        panel = attach_insider(timeline.align_asof(base, periods=periods), days, carry=False)
     panel = ind.moving_averages(panel)
     panel = ind.rsi(panel)
     panel = ind.trailing_returns(panel)
@@ -109,10 +117,11 @@ def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame) -> DataFra
     return panel.select(*PANEL_COLUMNS)
 
 
-def panel(spark: SparkSession, root: str) -> DataFrame:
+def panel(spark: SparkSession, root: str, lag_days: int = 0, carry: bool = True) -> DataFrame:
     """The panel over the landing tables under ``root``."""
     shared_dir(spark)
-    return build_panel(daily_bars(spark, root), curated_statements(spark, root), insider_days(spark, root))
+    return build_panel(daily_bars(spark, root), curated_statements(spark, root), insider_days(spark, root),
+                       lag_days=lag_days, carry=carry)
 
 
 def panel_numeric_columns(df: DataFrame) -> list[str]:

@@ -83,3 +83,22 @@ def test_panel_csv_reads_back(spark):
     back = read_panel_csv(spark, os.path.join(d, "p"), schema="ticker string, date date, x double, y double")
     r = back.first()
     assert r["x"] is None and r["y"] == 1.5 and r["date"] == D
+
+
+def test_panel_options_keep_rows_and_book_each_day_once(spark):
+    from marketloom.plans import panel as P
+    from .conftest import data_dir
+    root = data_dir("odd")
+    base = P.panel(spark, root)
+    alt = P.panel(spark, root, lag_days=60, carry=False)
+    assert alt.count() == base.count()
+    last = alt.groupBy("ticker").agg(F.max_by("insider_cumulative_shares", "date").alias("cum"),
+                                     F.max("date").alias("last"))
+    days = P.insider_days(spark, root)
+    want = (days.join(last, "ticker").where(F.col("trade_date") <= F.col("last"))
+            .groupBy("ticker").agg(F.sum("shares").alias("s")))
+    got = {r["ticker"]: r["cum"] for r in last.collect()}
+    for r in want.collect():
+        assert got[r["ticker"]] == r["s"]
+    lagged = alt.where(F.size("statement_values") > 0).count()
+    assert lagged <= base.where(F.size("statement_values") > 0).count()
