@@ -15,11 +15,16 @@ CELL_COLUMNS = ["snapshot_id", "ticker", "dataset", "fetched_at", "row_pos", "ro
                 "column_name", "cell_number", "cell_text"]
 
 
-def decoded_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot with its decode result, materialized once: the decode is
-    the expensive step and every dataset job reads it."""
+def decoded_snapshots(spark: SparkSession, root: str, datasets: list[str] | None = None) -> DataFrame:
+    """Snapshots with their decode result, materialized once: the decode is
+    the expensive (Python) step and the jobs read it several times. With
+    ``datasets`` the filter is pushed into the scan, so only those payloads
+    are decoded."""
     prepare(spark)
-    return cut_lineage(snap.with_decoded(landing.read_snapshots(spark, root)))
+    snaps = landing.read_snapshots(spark, root)
+    if datasets is not None:
+        snaps = snaps.where(F.col("dataset").isin(datasets))
+    return cut_lineage(snap.with_decoded(snaps))
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def snapshot_log_append_job(spark: SparkSession, root: str) -> DataFrame:
 # --- typed datasets from table cells ----------------------------------------
 
 def _cells_of(spark, root, dataset: str, latest_only: bool = False, keep_type: bool = False) -> DataFrame:
-    decoded = decoded_snapshots(spark, root)
+    decoded = decoded_snapshots(spark, root, [dataset])
     cells = table_cells(decoded, keep_type=keep_type).where(F.col("dataset") == dataset)
     if latest_only:
         snaps = valid(decoded).where(F.col("dataset") == dataset)
@@ -85,7 +90,7 @@ def _text(name: str) -> F.Column:
 
 
 def major_holder_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    decoded = decoded_snapshots(spark, root)
+    decoded = decoded_snapshots(spark, root, ["major_holders"])
     tables = valid(decoded).where((F.col("dataset") == "major_holders") & (F.col("_d.kind") == "table"))
     cells = table_cells(decoded).where((F.col("dataset") == "major_holders") & (F.col("column_name") == "Value"))
 
@@ -164,7 +169,7 @@ def esg_scores_job(spark: SparkSession, root: str) -> DataFrame:
 # --- object and list payloads -----------------------------------------------
 
 def _objects(spark, root, dataset: str) -> DataFrame:
-    decoded = decoded_snapshots(spark, root)
+    decoded = decoded_snapshots(spark, root, [dataset])
     return valid(decoded).where((F.col("dataset") == dataset) & (F.col("_d.kind") == "object"))
 
 
@@ -286,13 +291,13 @@ def share_count_series(decoded: DataFrame) -> DataFrame:
 
 
 def share_count_series_job(spark: SparkSession, root: str) -> DataFrame:
-    return share_count_series(decoded_snapshots(spark, root))
+    return share_count_series(decoded_snapshots(spark, root, ["shares"]))
 
 
 def encode_series_json_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode each share-count snapshot as a JSON object keyed by UTC
     timestamp when its timestamps are unique, else as a list of records."""
-    s = share_count_series(decoded_snapshots(spark, root)).where(F.col("reported_at").isNotNull())
+    s = share_count_series(decoded_snapshots(spark, root, ["shares"])).where(F.col("reported_at").isNotNull())
     s = s.withColumn("k", F.date_format("reported_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     g = s.groupBy("snapshot_id", "ticker").agg(
         F.count(F.lit(1)).alias("n_entries"), F.count_distinct("reported_at").alias("_nd"),
