@@ -39,6 +39,14 @@ ORACLE_FILES = {
     "insider_daily_attached": "insider_daily_attached.sql",
     "piotroski_f_score": "piotroski_f_score.sql",
     "revenue_growth_sticky": "revenue_growth_sticky.sql",
+    "stochastic_oscillator": "stochastic_oscillator.sql",
+    "average_true_range": "average_true_range.sql",
+    "on_balance_volume": "on_balance_volume.sql",
+    "insider_crossover": "insider_crossover.sql",
+    "insider_zscore": "insider_zscore.sql",
+    "date_split": "date_split.sql",
+    "fraction_split": "fraction_split.sql",
+    "panel_summary": "panel_summary.sql",
 }
 
 
