@@ -23,6 +23,7 @@ def test_read_tickers_drops_header_and_blanks(spark):
     d = tempfile.mkdtemp(prefix="run-tickers-")
     path = os.path.join(d, "tickers.csv")
     with open(path, "w") as f:
+        # made-up symbols, with a header line and a blank line as exporters write them
         f.write("Ticker\nAAA.L\n\n 3IN.L \nBBB.L\n")
     assert [r["ticker"] for r in read_tickers(spark, path).collect()] == ["AAA.L", "3IN.L", "BBB.L"]
 

@@ -52,6 +52,7 @@ def test_statement_cells_and_resolution(spark):
 
 
 def test_payload_classes():
+    # truncated and empty payloads made up for the test
     assert decode_one('{"a": [1, 2')["reason"] == "invalid_json"
     assert decode_one('{"ticker": "AAA.L"}')["reason"] == "empty"
     assert decode_one("{}")["reason"] == "empty"
@@ -60,6 +61,7 @@ def test_payload_classes():
 
 
 def test_table_cells_are_typed():
+    # a made-up table payload mixing every cell type, with a bare NaN
     doc = {"columns": ["a", "b", "c", "d", "e", "f"], "index": [0, 1.5],
            "data": [[1, "1", True, ["x", "y"], {"min": 1, "max": 2}, None]]}
     text = json.dumps(doc).replace('"data": [[1,', '"data": [[NaN,')
