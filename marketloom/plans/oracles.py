@@ -47,6 +47,7 @@ ORACLE_FILES = {
     "date_split": "date_split.sql",
     "fraction_split": "fraction_split.sql",
     "panel_summary": "panel_summary.sql",
+    "lagged_features": "lagged_features.sql",
 }
 
 
