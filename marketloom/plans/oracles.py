@@ -48,6 +48,12 @@ ORACLE_FILES = {
     "fraction_split": "fraction_split.sql",
     "panel_summary": "panel_summary.sql",
     "lagged_features": "lagged_features.sql",
+    "null_profile": "null_profile.sql",
+    "describe_numeric": "describe_numeric.sql",
+    "low_variance_columns": "low_variance_columns.sql",
+    "non_finite_audit": "non_finite_audit.sql",
+    "median_imputation": "median_imputation.sql",
+    "feature_correlations": "feature_correlations.sql",
 }
 
 
