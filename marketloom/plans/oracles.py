@@ -54,6 +54,12 @@ ORACLE_FILES = {
     "non_finite_audit": "non_finite_audit.sql",
     "median_imputation": "median_imputation.sql",
     "feature_correlations": "feature_correlations.sql",
+    "incomplete_rows_by_ticker": "incomplete_rows_by_ticker.sql",
+    "incomplete_rows_by_date": "incomplete_rows_by_date.sql",
+    "rows_missing_column": "rows_missing_column.sql",
+    "top_null_columns": "top_null_columns.sql",
+    "iqr_outlier_counts": "iqr_outlier_counts.sql",
+    "zscore_outlier_rows": "zscore_outlier_rows.sql",
 }
 
 
