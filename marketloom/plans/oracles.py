@@ -60,6 +60,7 @@ ORACLE_FILES = {
     "top_null_columns": "top_null_columns.sql",
     "iqr_outlier_counts": "iqr_outlier_counts.sql",
     "zscore_outlier_rows": "zscore_outlier_rows.sql",
+    "diagnose_statement_columns": "diagnose_statement_columns.sql",
 }
 
 
