@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, sharding, token_counts, token_files, warc
+from . import bpe, exact_dedup, sharding, simhash, token_counts, token_files, warc
 from .storage import new_folder
 
 
@@ -59,3 +59,9 @@ def bpe_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """For every document its fingerprint and the smallest document near it."""
+    found = simhash.near_duplicates(documents(spark, root))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
