@@ -247,7 +247,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     directory = build_index(docs, id_col, text_col, folder, bucket_bytes)
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
     rows = docs.select(F.col(id_col).alias("id"), digest.alias("digest"))
-    joined = rows.join(read_groups(directory), "digest")
+    # Spark would size the groups by the small directory and broadcast them all
+    joined = rows.join(read_groups(directory).hint("merge"), "digest")
     kept = F.col("id").cast("long").eqNullSafe(F.col("keep_id"))
     if directory.where("tied").limit(1).count():  # ids repeat: number the rows that share the surviving one
         from pyspark.sql import Window
