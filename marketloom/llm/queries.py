@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, sharding, simhash, token_counts, token_files, warc
+from . import bpe, exact_dedup, mixing, sharding, simhash, token_counts, token_files, warc
 from .storage import new_folder
 
 
@@ -65,3 +65,11 @@ def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """For every document its fingerprint and the smallest document near it."""
     found = simhash.near_duplicates(documents(spark, root))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mixes all documents to one and a half times their words, the sources
+    weighing 5, 2, 1 in turn; what each document contributes."""
+    found = mixing.mix_sources(documents(spark, root), [5, 2, 1], 1.5)
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "source", "rate", "copies")
