@@ -259,3 +259,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         joined = joined.withColumn("kept", kept)
     return joined.select(F.col("id").alias(id_col), F.col("keep_id"), "group_size", "kept",
                          F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of ``docs`` that stay, one for each distinct text."""
+    directory = build_index(docs, id_col, text_col, new_folder(docs.sparkSession, "exact-dedup"), bucket_bytes)
+    digest = free_name(docs.columns, "digest_")
+    stay = read_groups(directory).select(F.col("digest").alias("of"), "keep_id").hint("merge")
+    rows = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)))
+    # the id is part of the key, so the copies of one text spread over all tasks
+    kept = rows.join(stay, (rows[digest] == stay["of"]) & rows[id_col].cast("long").eqNullSafe(stay["keep_id"]), "left_semi")
+    if directory.where("tied").limit(1).count():
+        kept = kept.dropDuplicates([id_col, digest])
+    return kept.drop(digest)

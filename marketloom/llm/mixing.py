@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import keep, new_folder
+from .storage import free_name, keep, match_rows, new_folder, text_key
 
 MOST = 2.0
 #: Documents that are rounded together.
@@ -132,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, id_col: str
     rounded one by one. The result depends on the rows and ``seed`` alone.
     """
     folder = new_folder(docs.sparkSession, "mixing")
-    rows = keep(docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"),
+    rows = keep(docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
                             F.col(source_col).alias("source"), n_words(text_col).alias("size")), folder, "sizes")
     histogram = keep(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), folder, "histogram")
     totals = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
@@ -146,3 +146,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, id_col: str
         order.alias("order"), F.pmod(order, F.col("batches")).alias("batch"))
     row = F.struct("id", "text_key", "source", "size", "source_size", "target", "rate")
     return round_rates(placed.select("source", "batch", "size", "rate", "order", row.alias("row")), ["source", "batch"])
+
+
+def take_mix(docs: DataFrame, weights: list[float], share: float, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source", seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. Rows that repeat an id
+    and a text share their copies evenly, rounded."""
+    found = mix_sources(docs, weights, share, id_col, text_col, source_col, seed)
+    copies = free_name(docs.columns, "copies_")
+    times = found.groupBy("id", "text_key").agg(F.round(F.avg("copies")).cast("int").alias(copies)).where(F.col(copies) > 0)
+    repeated = match_rows(docs, times, "inner", id_col, text_col)
+    return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, mixing, sharding, simhash, token_counts, token_files, warc
+from . import bpe, exact_dedup, lm_scoring, mixing, quality, sharding, simhash, token_counts, token_files, warc
 from .storage import new_folder
 
 
@@ -73,3 +73,14 @@ def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     found = mixing.mix_sources(documents(spark, root), [5, 2, 1], 1.5)
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source", "rate", "copies")
+
+
+def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    found = quality.judge(documents(spark, root))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", *quality.COUNTS, "base_failed", "kept", "distance")
+
+
+def pseudo_likelihood_job(spark: SparkSession, root: str) -> DataFrame:
+    """How probable a language model trained on all documents finds each one."""
+    return lm_scoring.pseudo_likelihood(documents(spark, root))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import keep, new_folder
+from .storage import keep, match_rows, new_folder, text_key
 
 MAX_BITS = 2
 SEGMENTS = 16
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(fps.view("i8"))], ["id", "text_key", "fp"])
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(text_col).alias("text_key"), text.alias("text"))
     return rows.mapInArrow(make, "id long, text_key long, fp long")
 
 
@@ -159,3 +159,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = members.join(least, "label").select("fp", "component_id")
     groups = distinct.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "least_id").alias("component_id"))
     return rows.join(groups, "fp").select("id", "text_key", "fp", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
+    """One row of ``docs`` from each component: that with the smallest id."""
+    found = near_duplicates(docs, id_col, text_col, shingle)
+    # a null id comes last, so it stands for its component only where there is no other
+    stay = found.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key", "fp")).alias("first"))
+    # texts without any id in their component have no component to share: each fingerprint stands for itself
+    alone = found.where("component_id is null").groupBy("fp").agg(F.min("text_key").alias("text_key"))
+    stay = stay.where("component_id is not null").select("first.id", "first.text_key").union(
+        alone.select(F.lit(None).cast("long"), "text_key"))
+    kept = match_rows(docs, stay, "left_semi", id_col, text_col)
+    repeated = found.groupBy("id", "text_key").count().where("count > 1").limit(1).count()
+    return kept.dropDuplicates([id_col, text_col]) if repeated else kept

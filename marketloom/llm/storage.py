@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
@@ -38,3 +39,19 @@ def free_name(columns: list[str], wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def text_key(text_col: str) -> Column:
+    """Hash of a text that, next to the id, tells rows apart whose ids repeat. Null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
+def match_rows(docs: DataFrame, decisions: DataFrame, how: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` joined with ``decisions`` (``id``, ``text_key`` and more) by row: the
+    columns of ``docs``, and those that the decisions add unless the join is a semi or anti join."""
+    added = [c for c in decisions.columns if c not in ("id", "text_key")] if how == "inner" else []
+    keyed = docs.withColumn(key := free_name(docs.columns, "text_key"), text_key(text_col)).alias("d")
+    right = decisions.toDF(*[free_name(keyed.columns, c) if c in ("id", "text_key") else c for c in decisions.columns])
+    names = dict(zip(decisions.columns, right.columns))
+    same = keyed[id_col].cast("long").eqNullSafe(right[names["id"]]) & (keyed[key] == right[names["text_key"]])
+    return keyed.join(right, same, how).select(*[keyed[c] for c in docs.columns], *[right[c] for c in added])
