@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import keep, match_rows, new_folder, text_key
@@ -88,13 +88,17 @@ def pool_small_groups(rows: DataFrame, levels: int, least: int) -> DataFrame:
     """``rows`` with ``pool``: the group to which a document is compared. Groups
     of fewer than ``least`` documents are pooled by all but the last of their
     columns, and so on; what is left at the end stays without a pool."""
-    rows = rows.withColumn("pool", F.lit(None).cast("string"))
+    names = [f"g{i}" for i in range(levels)]
+    groups = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).withColumn("pool", F.lit(None).cast("string"))
     for n in range(levels, -1, -1):
-        name = F.to_json(F.array(F.lit(str(n)), *[F.coalesce(F.concat(F.lit("="), f"g{i}"), F.lit("")) for i in range(n)]))
-        left = rows.where("pool is null").groupBy(name.alias("name")).count().where(F.col("count") >= least).select("name")
-        rows = rows.withColumn("name_", name).join(left, F.expr("pool is null and name_ = name"), "left").withColumn(
-            "pool", F.coalesce("pool", "name")).drop("name", "name_")
-    return rows
+        name = F.to_json(F.array(F.lit(str(n)), *[F.coalesce(F.concat(F.lit("="), g), F.lit("")) for g in names[:n]]))
+        left = F.sum(F.when(F.col("pool").isNull(), F.col("n"))).over(Window.partitionBy(*names[:n]))
+        groups = groups.withColumn("left", left).withColumn(
+            "pool", F.coalesce("pool", F.when(F.col("left") >= least, name))).drop("left")
+    same = F.lit(True)
+    for g in names:
+        same = same & F.col(f"r.{g}").eqNullSafe(F.col(f"p.{g}"))
+    return rows.alias("r").join(groups.alias("p"), same).select("r.*", "p.pool")
 
 
 def distance(vector: list[str]) -> F.Column:
