@@ -71,10 +71,12 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, folder: str, tolerance
     """
     sized = histogram.where("size > 0")
     span = sized.groupBy("source").agg(F.min("size").alias("least"), F.max("size").alias("largest"))
+    # at the lower end a source yields almost nothing, at the upper all its documents MOST times
+    high = math.log(MOST) / F.col("least")
+    full = F.col("target") >= (1 - tolerance) * MOST * F.col("source_size")
     state = keep(targets.join(span, targets.source.eqNullSafe(span.source), "left").select(
-        targets.source, "source_size", "target", F.lit(0.0).alias("tilt"),
-        # at the lower end a source yields almost nothing, at the upper all its documents MOST times
-        (-60.0 / F.col("least")).alias("low"), (math.log(MOST) / F.col("least")).alias("high"),
+        targets.source, "source_size", "target", F.when(full, high).otherwise(0.0).alias("tilt"),
+        (-60.0 / F.col("least")).alias("low"), high.alias("high"),
         F.lit(None).cast("double").alias("miss")), folder, "tilts-0")
     for step in range(1, most_steps + 1):
         size, rate = F.col("h.size"), _rate(F.col("s.tilt"), F.col("h.size"))

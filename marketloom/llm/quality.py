@@ -24,7 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
 #: Transformed statistics, each with the spread below which differences do not matter.
-VECTOR = {"log_words": 0.5, "log_word_chars": 0.15, "symbols": 0.1, "repeated_lines": 0.15, "repeated_words": 0.15,
+VECTOR = {"log_words": 0.8, "log_word_chars": 0.15, "symbols": 0.08, "repeated_lines": 0.2, "repeated_words": 0.2,
           "capitals": 0.12, "marks": 0.12}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEW_WORDS, REPEATED_PERCENT = 50, 50
