@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from .storage import free_name
 
 #: Chunks whose tokens a worker remembers; it starts anew when they are reached.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 END = "\0"  # stands for the end-of-word mark inside the automaton
 #: Separators that Python's str.split() takes for white space and Unicode's White_Space does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")

@@ -10,10 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 from .bpe import NOT_SPACE, REMEMBERED
 
 
@@ -31,23 +30,26 @@ class LibraryEncoder:
         self.by_chunk = (spec["normalizer"] is None and spec["post_processor"] is None and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space"))
         added = [re.escape(t["content"]) for t in spec["added_tokens"]]
-        self.whole = re.compile("|".join([NOT_SPACE.pattern, *added])).search
-        self.memory: dict[str, bytes] = {}
+        # a space before more white space opens no piece, and texts with added tokens are cut at those first
+        self.whole = re.compile("|".join([r" (?=\s)", NOT_SPACE.pattern, *added])).search
+        self.memory: dict[str, bytes] = {}  # ids of a space and the chunk after it
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers, without special tokens around the text."""
-        if not self.by_chunk or self.whole(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        cut = re.split(r" (?=\S)", text)
-        first, rest = cut[0], [" " + c for c in cut[1:]]
+        if not self.by_chunk or self.whole(text) or text[-1:] == " ":
+            return self._ids(text)
+        first, *chunks = text.split(" ")
         memory = self.memory
         if len(memory) > REMEMBERED:
             memory.clear()
-        new = list({c for c in (first, *rest) if c not in memory})
+        new = list(set(chunks).difference(memory))
         if new:
-            for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                memory[c] = np.array(e.ids, "<u4").tobytes()
-        out = b"".join([memory[first], *map(memory.__getitem__, rest)])
+            found = self.tokenizer.encode_batch_fast([" " + c for c in new], add_special_tokens=False)
+            memory.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
+        out = b"".join([self._ids(first), *map(memory.__getitem__, chunks)])
         for c in new:
             if len(c) > 100:
                 del memory[c]

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from .storage import free_name
 
+#: Rows that a task hands back together.
+AT_ONCE = 1000
+
 
 def shuffle_into_shards(df: DataFrame, id_col: str, shards: int, folder: str, seed: int = 0,
                         bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -51,13 +54,15 @@ def shuffle_into_shards(df: DataFrame, id_col: str, shards: int, folder: str, se
         current = None
 
         def shuffled():
-            table = pa.Table.from_batches(held)
+            whole = pa.concat_batches(held)
             # Fisher-Yates, seeded by the bucket
-            at = first[current] + np.random.default_rng([seed & 0xFFFFFFFF, current]).permutation(len(table))
-            shard = at * shards // total
-            slot = at - -(-shard * total // shards)
-            table = table.append_column("shard", pa.array(shard.astype("i4"))).append_column("slot", pa.array(slot))
-            return table.take(pa.array(np.argsort(at))).combine_chunks().to_batches()
+            order = np.random.default_rng([seed & 0xFFFFFFFF, current]).permutation(whole.num_rows)
+            for i in range(0, len(order), AT_ONCE):
+                at = first[current] + np.arange(i, min(len(order), i + AT_ONCE))
+                shard = at * shards // total
+                slot = at - -(-shard * total // shards)
+                part = whole.take(pa.array(order[i:i + AT_ONCE]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shard.astype("i4")), pa.array(slot)], [*columns, "shard", "slot"])
 
         for b in batches:
             mark, b = b.column(b.num_columns - 1).to_numpy(), b.select(columns)

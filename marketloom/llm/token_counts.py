@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ def length_histogram(docs: DataFrame, path: str, text_col: str = "text", by: str
         encode = library_encoder(path).encode
         for b in batches:
             lengths = [len(encode(t)) // 4 if t else 0 for t in b.column(1).to_pylist()]
-            table = pa.table({"part": b.column(0), "length": pa.array(lengths, pa.int64())})
-            found = table.group_by(["part", "length"]).aggregate([([], "count_all")])
-            yield from found.select(["part", "length", "count_all"]).combine_chunks().to_batches()
+            found = Counter(zip(b.column(0).to_pylist(), lengths))
+            parts, sizes = zip(*found) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(sizes, pa.int64()), pa.array(found.values(), pa.int64())],
+                                             ["part", "length", "n"])
 
     rows = docs.select(group.alias("part"), F.col(text_col).alias("text"))
     parts = rows.mapInArrow(count, "part string, length long, n long")
