@@ -35,6 +35,8 @@ REMEMBERED = 1_000_000
 END = "\0"  # stands for the end-of-word mark inside the automaton
 #: Separators that Python's str.split() takes for white space and Unicode's White_Space does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: Code points without characters, some of which the regex library takes for letters.
+UNASSIGNED = re.compile("[\U00034000-\U000dffff]")
 
 
 def byte_letters() -> list[str]:
@@ -161,7 +163,7 @@ class BpeTokenizer:
             pattern = self.BYTE_LEVEL
         else:
             raise ValueError(f"this splitting is not known: {split}")
-        self.pieces = regex.compile(pattern, regex.V0).findall
+        self.pattern = regex.compile(pattern, regex.V0)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added = added
         # the library looks for added tokens in the raw text, before anything else
@@ -174,9 +176,14 @@ class BpeTokenizer:
         self.blob = np.frombuffer(b"".join(s + b" " for s in strings), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
 
+    def _pieces(self, chunk: str) -> list[str]:
+        if chunk.isascii() or not UNASSIGNED.search(chunk):
+            return self.pattern.findall(chunk)
+        return [chunk[slice(*m.span())] for m in self.pattern.finditer(UNASSIGNED.sub("\ue000", chunk))]
+
     def _chunk(self, chunk: str) -> bytes:
         found = []
-        for piece in self.pieces(chunk):
+        for piece in self._pieces(chunk):
             ids = self.known.get(piece)
             if ids is None:
                 letters = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.letters)
