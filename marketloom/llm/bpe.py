@@ -35,8 +35,8 @@ REMEMBERED = 1_000_000
 END = "\0"  # stands for the end-of-word mark inside the automaton
 #: Separators that Python's str.split() takes for white space and Unicode's White_Space does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
-#: Code points without characters, some of which the regex library takes for letters.
-UNASSIGNED = re.compile("[\U00034000-\U000dffff]")
+#: Code points that have no characters yet, or only since lately, so that libraries differ on whether they are letters.
+UNASSIGNED = re.compile("[\U000323b0-\U000dffff]")
 
 
 def byte_letters() -> list[str]:

@@ -12,9 +12,10 @@ from marketloom.llm.library_encoder import LibraryEncoder
 
 from .conftest import ODD_TEXTS
 
+# characters that Unicode has assigned: libraries differ on what the others are, but for whole planes of them
 PARTS = st.sampled_from([" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "'s", "'", "don't", "the", "The", "er", "ing", "x" * 150, "é", "é", "ß", "Σ", "ΑΣ", "漢字",
-                         "12", "½", "…", "--", "😀", "<|endoftext|>", "<|start", "​", "\x00"])
-TEXTS = st.lists(PARTS | st.text(max_size=6), max_size=12).map("".join)
+                         "12", "½", "…", "--", "😀", "<|endoftext|>", "<|start", "​", "\x00", "\U000323b0", "\U0003d000"])
+TEXTS = st.lists(PARTS | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=6), max_size=12).map("".join)
 
 
 @pytest.mark.parametrize("name, make", [("byte_bpe_50k.json", LibraryEncoder), ("byte_bpe_50k.json", BpeTokenizer), ("word_bpe_49k.json", BpeTokenizer)])
