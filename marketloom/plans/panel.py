@@ -17,6 +17,7 @@ from ..operators import statements as st_ops
 from ..operators import timeline
 from ..session import cut_lineage, prepare, shared_dir, table_dir
 from ..sources import landing
+from ..sources.sinks import read_table
 
 PANEL_COLUMNS = [
     "ticker", "date", "open", "high", "low", "close", "volume", "dividends", "statement_values",
@@ -156,7 +157,7 @@ def upsert_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
     older fetch."""
     prepare(spark)
     path = merge_bar_winners(spark, landing.read_price_bars(spark, root), table_dir(spark, root, "bar_winners"))
-    return spark.read.parquet(path).where(F.col("reject_reason").isNull()).select(*bars_ops.BAR_COLUMNS)
+    return read_table(spark, path).where(F.col("reject_reason").isNull()).select(*bars_ops.BAR_COLUMNS)
 
 
 def bar_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,7 @@ def bar_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     merging the landed fetches into the bar-winners table."""
     prepare(spark)
     path = merge_bar_winners(spark, landing.read_price_bars(spark, root), table_dir(spark, root, "bar_winners"))
-    return (spark.read.parquet(path).where(F.col("reject_reason").isNotNull())
+    return (read_table(spark, path).where(F.col("reject_reason").isNotNull())
             .select("ticker", "date", "open", "high", "low", "close", "volume", "fetch_id", "fetched_at",
                     "reject_reason"))
 

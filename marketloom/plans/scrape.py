@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..session import prepare, table_dir
 from ..sources import landing
 from ..sources import pages as pg
-from ..sources.sinks import append_new_keys
+from ..sources.sinks import append_new_keys, read_table
 from .panel import curated_statements
 
 
@@ -90,6 +90,6 @@ def archive_vendor_pages_job(spark: SparkSession, root: str) -> DataFrame:
     pages = landing.read_vendor_pages(spark, root)
     path = append_new_keys(spark, pages.select("page_id", "ticker", "url", "fetched_at", "status", "html"),
                            table_dir(spark, root, "page_archive"), ["page_id"])
-    arch = spark.read.parquet(path)
+    arch = read_table(spark, path)
     return arch.select("page_id", "ticker", "status", F.length("html").cast("int").alias("html_chars"),
                        F.sha2(F.col("html"), 256).alias("sha256"))

@@ -9,7 +9,7 @@ from ..functions.expressions import exchange_date, safe_divide
 from ..session import cut_lineage, prepare, table_dir
 from ..sources import landing
 from ..sources import snapshots as snap
-from ..sources.sinks import append_new_keys, overwrite_table
+from ..sources.sinks import append_new_keys, overwrite_table, read_table
 
 CELL_COLUMNS = ["snapshot_id", "ticker", "dataset", "fetched_at", "row_pos", "row_key",
                 "column_name", "cell_number", "cell_text"]
@@ -67,7 +67,7 @@ def snapshot_log_append_job(spark: SparkSession, root: str) -> DataFrame:
     landed = landing.read_snapshots(spark, root)
     path = append_new_keys(spark, landed, table_dir(spark, root, "snapshot_log"), ["snapshot_id"],
                            partition_by=["dataset"])
-    return spark.read.parquet(path).select("snapshot_id", "ticker", "dataset", "fetched_at", "payload")
+    return read_table(spark, path).select("snapshot_id", "ticker", "dataset", "fetched_at", "payload")
 
 
 # --- typed datasets from table cells ----------------------------------------
@@ -100,7 +100,7 @@ def major_holder_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
         metric("insidersPercentHeld").alias("insiders_pct_held"),
         metric("institutionsPercentHeld").alias("institutions_pct_held"),
         metric("institutionsFloatPercentHeld").alias("institutions_float_pct_held"),
-        metric("institutionsCount").cast("bigint").alias("institutions_count"))
+        metric("institutionsCount").try_cast("bigint").alias("institutions_count"))
     return tables.select("snapshot_id", "ticker", "fetched_at").join(per, "snapshot_id", "left")
 
 
@@ -111,15 +111,15 @@ def fund_holder_positions_job(spark: SparkSession, root: str) -> DataFrame:
         _number("pctHeld").alias("pct_held"), _number("Shares").alias("_sh"), _number("Value").alias("_v"))
     return rows.select("ticker", "snapshot_id", "row_pos",
                        F.try_to_date(F.substring("_dr", 1, 10), "yyyy-MM-dd").alias("date_reported"),
-                       "holder", "pct_held", F.col("_sh").cast("bigint").alias("shares"),
-                       F.col("_v").cast("bigint").alias("value"))
+                       "holder", "pct_held", F.col("_sh").try_cast("bigint").alias("shares"),
+                       F.col("_v").try_cast("bigint").alias("value"))
 
 
 def analyst_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     cells = _cells_of(spark, root, "recommendations", latest_only=True)
     names = {"strong_buy": "strongBuy", "buy": "buy", "hold": "hold", "sell": "sell", "strong_sell": "strongSell"}
     rows = cells.groupBy("ticker", "snapshot_id", "row_pos").agg(
-        _text("period").alias("period"), *[_number(v).cast("bigint").alias(k) for k, v in names.items()])
+        _text("period").alias("period"), *[_number(v).try_cast("bigint").alias(k) for k, v in names.items()])
     total = sum((F.coalesce(F.col(k), F.lit(0)) for k in names), F.lit(0)).cast("bigint")
     return rows.select("ticker", "period", *names.keys(), total.alias("total"), "snapshot_id")
 
@@ -128,7 +128,7 @@ def earnings_estimates_job(spark: SparkSession, root: str) -> DataFrame:
     cells = _cells_of(spark, root, "earnings_estimate", latest_only=True)
     rows = cells.groupBy("ticker", "snapshot_id", "row_pos").agg(
         F.first("row_key").alias("horizon"),
-        _number("numberOfAnalysts").cast("bigint").alias("number_of_analysts"),
+        _number("numberOfAnalysts").try_cast("bigint").alias("number_of_analysts"),
         _number("avg").alias("avg"), _number("low").alias("low"), _number("high").alias("high"),
         _number("yearAgoEps").alias("year_ago_eps"), _number("growth").alias("growth"))
     return rows.select("ticker", "horizon", "number_of_analysts", "avg", "low", "high", "year_ago_eps",
@@ -300,12 +300,13 @@ def encode_series_json_job(spark: SparkSession, root: str) -> DataFrame:
     s = share_count_series(decoded_snapshots(spark, root, ["shares"])).where(F.col("reported_at").isNotNull())
     s = s.withColumn("k", F.date_format("reported_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     g = s.groupBy("snapshot_id", "ticker").agg(
-        F.count(F.lit(1)).alias("n_entries"), F.count_distinct("reported_at").alias("_nd"),
+        F.count(F.lit(1)).alias("n_entries"), F.count_distinct("k").alias("_nd"),
         F.array_sort(F.collect_list(F.struct("entry_pos", F.col("k").alias("index"),
                                              F.col("shares").alias("value")))).alias("_e"))
-    as_object = F.to_json(F.map_from_entries(F.transform("_e", lambda e: F.struct(e["index"], e["value"]))))
+    as_object = F.to_json(F.map_from_entries(F.transform("_e", lambda e: F.struct(e["index"], e["value"]))),
+                          {"ignoreNullFields": "false"})
     as_records = F.to_json(F.transform("_e", lambda e: F.struct(e["index"].alias("index"),
-                                                                 e["value"].alias("value"))))
+                                                                 e["value"].alias("value"))), {"ignoreNullFields": "false"})
     unique = F.col("_nd") == F.col("n_entries")
     return g.select("snapshot_id", "ticker", "n_entries",
                     F.when(unique, "object").otherwise("records").alias("encoding"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,6 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = _checkpoint_dir(spark)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="marketloom-")
         spark.sparkContext.setCheckpointDir(base)
         base = _checkpoint_dir(spark) or base
@@ -65,9 +67,12 @@ def shared_dir(spark: SparkSession) -> str:
 def table_dir(spark: SparkSession, source_root: str, name: str) -> str:
     """Folder of a derived table for the landing tables under ``source_root``.
 
-    Outputs of different landing roots never share a folder.
+    Outputs of different landing roots never share a folder. The root counts
+    by its full URI, so a run from another working directory finds the table.
     """
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(fs.makeQualified(root).toString().encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/marketloom/{tag}/{name}"
 
 

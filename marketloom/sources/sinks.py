@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -18,11 +21,38 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return path
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path there."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, found = _hadoop_path(spark, path)
+    return bool(fs.exists(found))
+
+
+def keep_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Store a table's schema next to its data, so that the table can be read
+    while it has no rows: before the first write, or after one that was stopped."""
+    if path_exists(spark, f"{path}/_schema"):
+        return
+    fs, part = _hadoop_path(spark, f"{path}/_schema-new")
+    out = fs.create(part, True)
+    out.write(bytearray(schema.json().encode()))
+    out.close()
+    fs.rename(part, _hadoop_path(spark, f"{path}/_schema")[1])
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``append_new_keys`` or ``upsert_partitions`` maintains."""
+    if not path_exists(spark, f"{path}/_schema"):
+        return spark.read.parquet(path)
+    fs, found = _hadoop_path(spark, f"{path}/_schema")
+    stream = fs.open(found)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -38,9 +68,11 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     and loses nothing: rows already written are skipped by a left-anti join on
     the key (a key lookup, not a full comparison of rows).
     """
+    known = path_exists(spark, path)
+    keep_schema(spark, path, df.schema)
     new = df.dropDuplicates(keys)
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path)
+    if known:
+        existing = read_table(spark, path)
         if partition_by:
             # a key never moves between partitions, so only the partitions
             # this batch writes to need to be looked up
@@ -71,29 +103,47 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys:
     partitions the updates touch (dynamic partition overwrite).
 
     ``combine(existing_and_updates)`` reduces rows of one key to the row to
-    keep; by default the update replaces the existing row. When the table
-    exists, the merged rows are checkpointed before the write so that the
-    write never reads the files it replaces; a replayed batch produces the
-    same partitions again.
+    keep; by default the update replaces the existing row.
+
+    Replacing a partition deletes its old files first, so a stop in between
+    would lose them. The merged rows are therefore published under
+    ``<path>-log`` before the table is touched, and the next merge first
+    replaces again whatever a stopped one left unfinished.
     """
     from ..session import cut_lineage
+    log = f"{path}-log"
+    known = path_exists(spark, path)
+    keep_schema(spark, path, updates.schema)
+    left = latest_version(spark, log)
+    if left and not path_exists(spark, f"{log}/_applied/{left.rpartition('/')[2]}"):
+        _replace_partitions(spark, left, path, partition_col)
     merged = updates
-    if path_exists(spark, path):
+    if known:
         # read twice below (touched partitions, then the merge)
         updates = cut_lineage(updates)
         parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(partition_col).isin(parts))
+        current = read_table(spark, path).where(F.col(partition_col).isin(parts))
         if combine is None:
             kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
             merged = kept.unionByName(updates)
         else:
             merged = combine(current.unionByName(updates))
-        merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    version = publish_version(spark, merged, log)
+    _replace_partitions(spark, version, path, partition_col)
+    fs, written = _hadoop_path(spark, version)
+    fs.delete(written, True)  # this run wrote it, and the table now holds its rows
     return path
 
 
+def _replace_partitions(spark: SparkSession, version: str, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` that the published rows of ``version`` fall into."""
+    (read_table(spark, version).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    log, _, name = version.rpartition("/")
+    fs, marker = _hadoop_path(spark, f"{log}/_applied/{name}")
+    fs.create(marker, True).close()
+
+
 def publish_version(spark: SparkSession, df: DataFrame, base: str, partition_by: list[str] | None = None,
                     fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version under ``base`` and publish it atomically.
@@ -113,18 +163,14 @@ def publish_version(spark: SparkSession, df: DataFrame, base: str, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{base}/_published/{version}")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, marker = _hadoop_path(spark, f"{base}/_published/{version}")
     fs.create(marker, False).close()
     return path
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest published version under ``base``."""
-    jvm = spark.sparkContext._jvm
-    marker_dir = jvm.org.apache.hadoop.fs.Path(f"{base}/_published")
-    fs = marker_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, marker_dir = _hadoop_path(spark, f"{base}/_published")
     if not fs.exists(marker_dir):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(marker_dir))

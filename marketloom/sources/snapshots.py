@@ -31,7 +31,12 @@ DECODED_TYPE = T.StructType([
 
 
 def _compact(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=True)
+    return _whole(json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=True))
+
+
+def _whole(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 lacks, as question marks."""
+    return text.encode("utf-8", "replace").decode()
 
 
 def _key_text(value):
@@ -42,7 +47,7 @@ def _key_text(value):
     if isinstance(value, (int, float)):
         return repr(value)
     if isinstance(value, str):
-        return value
+        return _whole(value)
     return _compact(value)
 
 
@@ -56,7 +61,7 @@ def _cell(value):
         number = float(value)
         return "number", (None if math.isnan(number) else number), None
     if isinstance(value, str):
-        return "string", None, value
+        return "string", None, _whole(value)
     if isinstance(value, list):
         return "list", None, _compact(value)
     return "object", None, _compact(value)
@@ -119,7 +124,7 @@ def latest_snapshot_ids(snapshots: DataFrame) -> DataFrame:
 def parse_instant(text: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS+hh:mm', '...Z' or ISO 'T' forms to an instant."""
     t = F.regexp_replace(F.trim(text), "T", " ")
-    t = F.regexp_replace(t, r"\.\d+", "")
+    t = F.regexp_replace(t, r"(\.\d{6})\d+", "$1")
     t = F.regexp_replace(t, "Z$", "+00:00")
-    return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-                      F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")),
+                      F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))

@@ -18,7 +18,7 @@ from ..operators import insider as ins_ops
 from ..session import cut_lineage, prepare, table_dir
 from ..sources import landing
 from ..sources import snapshots as snap
-from ..sources.sinks import append_new_keys, path_exists, upsert_partitions
+from ..sources.sinks import append_new_keys, path_exists, read_table, upsert_partitions
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -69,7 +69,7 @@ def stream_daily_bars(spark: SparkSession, root: str, out: str) -> str:
 
 def stream_upsert_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
     winners = stream_daily_bars(spark, root, table_dir(spark, root, "stream_bars"))
-    w = spark.read.parquet(winners)
+    w = read_table(spark, winners)
     return w.where(F.col("reject_reason").isNull()).select(*bars_ops.BAR_COLUMNS)
 
 
@@ -100,7 +100,7 @@ def stream_insider_totals(spark: SparkSession, root: str, out: str) -> str:
         fresh = trades
         if path_exists(spark, trades_path):
             months = [r[0] for r in trades.select("month").distinct().collect()]
-            known = spark.read.parquet(trades_path).where(F.col("month").isin(months))
+            known = spark.read.schema(trades.schema).parquet(trades_path).where(F.col("month").isin(months))
             fresh = trades.join(known, _identity_condition(trades, known), "left_anti")
         fresh.write.mode("append").partitionBy("month").parquet(trades_path)
         # Totals are recomputed for every day the batch mentions, not only for
@@ -110,7 +110,7 @@ def stream_insider_totals(spark: SparkSession, root: str, out: str) -> str:
         months = [r[0] for r in days.select("month").distinct().collect()]
         if not months:
             return
-        all_trades = spark.read.parquet(trades_path).where(F.col("month").isin(months))
+        all_trades = spark.read.schema(trades.schema).parquet(trades_path).where(F.col("month").isin(months))
         touched = all_trades.join(days, ["ticker", "trade_date", "month"], "left_semi")
         totals = ins_ops.daily_totals(touched).withColumn("month", _month("trade_date"))
         upsert_partitions(spark, totals, totals_path, ["ticker", "trade_date"], "month")
@@ -121,7 +121,7 @@ def stream_insider_totals(spark: SparkSession, root: str, out: str) -> str:
 
 def stream_insider_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
     path = stream_insider_totals(spark, root, table_dir(spark, root, "stream_insider"))
-    return spark.read.parquet(path).select("ticker", "trade_date", "shares", "value", "transaction_count")
+    return read_table(spark, path).select("ticker", "trade_date", "shares", "value", "transaction_count")
 
 
 # --- latest quote board ------------------------------------------------------------
@@ -146,7 +146,7 @@ def stream_latest_quote_job(spark: SparkSession, root: str) -> DataFrame:
                           combine=lambda rows: best(rows.drop("bucket")).withColumn("bucket", F.lit(0)))
 
     _run(read_landing_stream(spark, root, "price_bars"), batch, f"{out}/_checkpoint")
-    q = spark.read.parquet(board)
+    q = read_table(spark, board)
     return q.select("ticker", "date", "close", "volume", "fetched_at",
                     (F.col("fetched_at") < exchange_day_end("date")).alias("provisional"))
 
@@ -170,7 +170,7 @@ def stream_snapshot_decode_job(spark: SparkSession, root: str) -> DataFrame:
     _run(read_landing_stream(spark, root, "snapshots"), batch, f"{out}/_checkpoint")
     if not path_exists(spark, f"{out}/cells"):
         return spark.createDataFrame([], table_cells_schema())
-    return spark.read.parquet(f"{out}/cells").select(*CELL_COLUMNS)
+    return read_table(spark, f"{out}/cells").select(*CELL_COLUMNS)
 
 
 def table_cells_schema() -> str:
