@@ -88,6 +88,11 @@ def attach_insider(bars: DataFrame, days: DataFrame, carry: bool = True) -> Data
     })
 
 
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """The panel's averages, RSI, past returns and forward return."""
+    return ind.forward_return(ind.trailing_returns(ind.rsi(ind.moving_averages(bars))))
+
+
 def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame, lag_days: int = 0,
                 carry: bool = True) -> DataFrame:
     """One row per daily bar with statement values, indicators, target and
@@ -107,10 +112,7 @@ def build_panel(bars: DataFrame, curated: DataFrame, days: DataFrame, lag_days:
         panel = insider_attached(timeline.align_asof(base, periods=periods, insider_days=days))
     else:
         panel = attach_insider(timeline.align_asof(base, periods=periods), days, carry=False)
-    panel = ind.moving_averages(panel)
-    panel = ind.rsi(panel)
-    panel = ind.trailing_returns(panel)
-    panel = ind.forward_return(panel)
+    panel = with_indicators(panel)
     # Cut lineage once: the matched periods and the final join both read the
     # windowed bars, which must not be recomputed from the landed fetches.
     panel = cut_lineage(panel)
@@ -125,6 +127,14 @@ def panel(spark: SparkSession, root: str, lag_days: int = 0, carry: bool = True)
                        lag_days=lag_days, carry=carry)
 
 
+def panel_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The panel without its statement values: the same rows, and neither read
+    nor join of the statements."""
+    base = daily_bars(spark, root).select("ticker", "date", "open", "high", "low", "close", "volume", "dividends")
+    df = with_indicators(insider_attached(timeline.align_asof(base, insider_days=insider_days(spark, root))))
+    return df.select(*[c for c in PANEL_COLUMNS if c != "statement_values"])
+
+
 def panel_numeric_columns(df: DataFrame) -> list[str]:
     """The panel columns: numeric top-level columns, in panel order."""
     numeric = ("double", "float", "bigint", "int", "smallint", "tinyint", "decimal")

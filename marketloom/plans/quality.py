@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import finite_or_null, is_missing
 from ..session import cut_lineage
-from ..operators import profiling
+from ..operators import profiling, timeline
 from ..operators.statements import FORMULA_ITEMS, item_key
-from .panel import curated_statements, panel, panel_numeric_columns
+from .panel import PANEL_COLUMNS, curated_statements, daily_bars, panel_numbers, panel_numeric_columns
 
 PRICE_TARGETS = ["open", "high", "low", "close"]
 
 
-def _panel_and_columns(spark: SparkSession, root: str):
-    """The panel, materialized once because audits read it in several passes."""
-    pn = cut_lineage(panel(spark, root))
-    return pn, panel_numeric_columns(pn)
+def _panel_and_columns(spark: SparkSession, root: str, passes: int = 2):
+    """The panel's keys and numeric columns, stored first if they are read in several passes."""
+    pn = panel_numbers(spark, root)
+    return (cut_lineage(pn) if passes > 1 else pn), panel_numeric_columns(pn)
 
 
 def null_profile(pn: DataFrame, cols: list[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def null_profile(pn: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=1)
     return null_profile(pn, cols)
 
 
@@ -58,7 +58,7 @@ def rows_missing_column(pn: DataFrame, column: str) -> DataFrame:
 
 
 def rows_missing_column_job(spark: SparkSession, root: str, column: str = "sma_200") -> DataFrame:
-    return rows_missing_column(panel(spark, root), column)
+    return rows_missing_column(panel_numbers(spark, root), column)
 
 
 def _incomplete_flag(cols: list[str]):
@@ -76,12 +76,12 @@ def incomplete_rows_by(pn: DataFrame, cols: list[str], key: str) -> DataFrame:
 
 
 def incomplete_rows_by_ticker_job(spark: SparkSession, root: str) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=1)
     return incomplete_rows_by(pn, cols, "ticker")
 
 
 def incomplete_rows_by_date_job(spark: SparkSession, root: str) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=1)
     return incomplete_rows_by(pn, cols, "date")
 
 
@@ -89,14 +89,19 @@ def diagnose_statement_columns_job(spark: SparkSession, root: str) -> DataFrame:
     """Why statement values are missing on the panel: per formula item, whether
     any bar carries it, how many do, distinct values, and whether the curated
     statements hold it at all."""
-    pn = panel(spark, root)
     keys = [item_key(s, i) for s, i in FORMULA_ITEMS]
-    n_rows = pn.count()
-    entries = (pn.select(F.explode("statement_values").alias("key", "value"))
+    curated = curated_statements(spark, root)
+    bars = timeline.align_asof(daily_bars(spark, root).select("ticker", "date"), periods=timeline.visible_periods(curated))
+    # bars of one period carry the same values, so periods are weighed by their bars
+    periods = cut_lineage(bars.groupBy("ticker", "period_end").agg(F.count(F.lit(1)).alias("n_bars")))
+    n_rows = periods.agg(F.sum("n_bars")).first()[0] or 0
+    matched = periods.where(F.col("period_end").isNotNull())
+    carried = timeline.carried_statement_values(curated, matched.select("ticker", "period_end"))
+    entries = (carried.join(matched, ["ticker", "period_end"]).select("n_bars", F.explode("statement_values").alias("key", "value"))
                .where(F.col("key").isin(keys)))
-    per_key = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n_non_null"),
+    per_key = entries.groupBy("key").agg(F.sum("n_bars").alias("n_non_null"),
                                          F.count_distinct("value").alias("n_distinct"))
-    src = (curated_statements(spark, root).where(F.col("value").isNotNull())
+    src = (curated.where(F.col("value").isNotNull())
            .select(F.concat_ws(":", "statement", "item").alias("key")).distinct()
            .where(F.col("key").isin(keys)).withColumn("in_source", F.lit(True)))
     items = spark.createDataFrame([(s, i, item_key(s, i)) for s, i in FORMULA_ITEMS],
@@ -111,7 +116,7 @@ def diagnose_statement_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_numeric_job(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=2 if exact else 1)
     prof = profiling.column_profile(pn, cols, exact=exact)
     return prof.select("column", "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
@@ -121,20 +126,20 @@ def describe_numeric_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    pn = panel(spark, root)
-    return pn.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(len(pn.columns)).cast("int").alias("n_columns"),
+    pn = daily_bars(spark, root)  # the panel has a row for each
+    return pn.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(len(PANEL_COLUMNS)).cast("int").alias("n_columns"),
                   F.count_distinct("ticker").alias("n_tickers"),
                   F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
 def non_finite_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=1)
     prof = profiling.column_profile(pn, cols, exact=False, approx_accuracy=100)
     return prof.select("column", "n_infinite", "n_nan", "n_beyond_float32")
 
 
 def low_variance_columns_job(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
-    pn, cols = _panel_and_columns(spark, root)
+    pn, cols = _panel_and_columns(spark, root, passes=1)
     aggs = [F.var_samp(finite_or_null(F.col(c).cast("double"))).alias(f"v{i}") for i, c in enumerate(cols)]
     row = pn.agg(*aggs)
     out = row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"v{i}").alias("variance"))
@@ -273,7 +278,7 @@ def date_split(pn: DataFrame, as_of: str = "2023-12-30", days: int = 183) -> Dat
 
 
 def date_split_job(spark: SparkSession, root: str) -> DataFrame:
-    df = date_split(panel(spark, root))
+    df = date_split(daily_bars(spark, root))
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ticker").alias("n_tickers"),
                                    F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
@@ -283,24 +288,28 @@ def fraction_split(pn: DataFrame, train: float = 0.7, val: float = 0.15) -> Data
     floor(n*val) validation, the rest test.
 
     Row numbers come from per-date counts (one small row per date, offset by a
-    running sum) plus a rank within the date, so no window spans the panel.
+    running sum). Most dates fall into one split as a whole; only on the dates
+    that hold a border are rows ranked.
     """
     per_date = pn.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_date.withColumn("_before", F.coalesce(
         F.sum("_n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    n = F.sum("_n").over(Window.partitionBy())
-    offsets = offsets.withColumn("_total", n)
-    df = pn.select("ticker", "date").join(offsets, "date")
-    df = df.withColumn("_pos", F.col("_before") + F.row_number().over(Window.partitionBy("date").orderBy("ticker")))
-    n_train = F.floor(F.col("_total").cast("double") * F.lit(train))
-    n_val = F.floor(F.col("_total").cast("double") * F.lit(val))
-    split = (F.when(F.col("_pos") <= n_train, "train")
-             .when(F.col("_pos") <= n_train + n_val, "validation").otherwise("test"))
-    return df.select("ticker", "date", split.alias("split"))
+    total = F.sum("_n").over(Window.partitionBy()).cast("double")
+    borders = offsets.withColumn("_train", F.floor(total * F.lit(train))).withColumn("_val", F.col("_train") + F.floor(total * F.lit(val)))
+
+    def split(pos):
+        return F.when(pos <= F.col("_train"), "train").when(pos <= F.col("_val"), "validation").otherwise("test")
+
+    first, last = split(F.col("_before") + 1), split(F.col("_before") + F.col("_n"))
+    df = pn.select("ticker", "date").join(borders.withColumn("_whole", F.when(first == last, first)), "date")
+    # the ticker is part of the key on whole dates, so these do not gather in one task each
+    in_date = Window.partitionBy("date", F.when(F.col("_whole").isNotNull(), F.col("ticker"))).orderBy("ticker")
+    ranked = df.withColumn("_pos", F.col("_before") + F.row_number().over(in_date))
+    return ranked.select("ticker", "date", F.coalesce("_whole", split(F.col("_pos"))).alias("split"))
 
 
 def fraction_split_job(spark: SparkSession, root: str) -> DataFrame:
-    return fraction_split(panel(spark, root))
+    return fraction_split(daily_bars(spark, root))
 
 
 def _seeded_order(seed: int):
@@ -313,11 +322,11 @@ def sample_per_ticker(pn: DataFrame, n: int = 8, seed: int = 42) -> DataFrame:
 
 
 def sample_per_ticker_job(spark: SparkSession, root: str) -> DataFrame:
-    return sample_per_ticker(panel(spark, root))
+    return sample_per_ticker(daily_bars(spark, root))
 
 
 def sample_rows_job(spark: SparkSession, root: str, n: int = 10, seed: int = 42) -> DataFrame:
-    pn = panel(spark, root).select("ticker", "date")
+    pn = daily_bars(spark, root).select("ticker", "date")
     return pn.orderBy(_seeded_order(seed), "ticker", "date").limit(n)
 
 

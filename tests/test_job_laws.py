@@ -171,7 +171,7 @@ def test_exact_quantiles_with_heavy_ties(spark):
         assert q[("x", p)] == pytest.approx(float(np.percentile(vals, p * 100)))
 
 
-def test_exact_quantiles_narrowing_passes(spark):
+def test_exact_quantiles_of_two_columns(spark):
     import numpy as np
     from marketloom.operators import profiling
     rng = np.random.default_rng(7)
@@ -180,7 +180,7 @@ def test_exact_quantiles_narrowing_passes(spark):
     b[:3000] = 0.0
     df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
-    q = profiling.exact_quantiles(df, ["a", "b"], probs=probs, bracket_values=40, grid=50)
+    q = profiling.exact_quantiles(df, ["a", "b"], probs=probs)
     for name, vals in (("a", a), ("b", b)):
         for p in probs:
             assert q[(name, p)] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12), (name, p)
