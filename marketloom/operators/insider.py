@@ -26,13 +26,25 @@ def clean_trades(landed: DataFrame) -> DataFrame:
                     "ownership", "url", "first_seen", "n_fetches"))
 
 
+def _totals() -> list:
+    """Summed shares and value (0 when all NULL) and the number of trades with a named insider."""
+    return [F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("shares"),
+            F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
+            F.count("insider").alias("transaction_count")]
+
+
 def daily_totals(clean: DataFrame) -> DataFrame:
-    """Per (ticker, trade_date): summed shares and value (0 when all NULL) and
-    the number of trades with a named insider. Sales are not negated."""
-    return (clean.groupBy("ticker", "trade_date")
-            .agg(F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("shares"),
-                 F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
-                 F.count("insider").alias("transaction_count")))
+    """Unsigned totals per (ticker, trade_date): sales are not negated."""
+    return clean.groupBy("ticker", "trade_date").agg(*_totals())
+
+
+def net_flow(clean: DataFrame) -> DataFrame:
+    """Per (ticker, trade_date), shares of purchases less shares of sales, told
+    apart by the first word of the transaction text, and the unsigned totals."""
+    kind = F.lower(F.regexp_extract("transaction", r"^\s*(\w+)", 1))
+    signed = F.when(kind == "purchase", F.col("shares")).when(kind == "sale", -F.col("shares"))
+    return clean.groupBy("ticker", "trade_date").agg(
+        F.coalesce(F.sum(signed), F.lit(0)).cast("bigint").alias("net_shares"), *_totals())
 
 
 def summary_by_ticker(clean: DataFrame) -> DataFrame:
