@@ -50,3 +50,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = plan_of(scrape.statement_pages(spark, data_dir("sf0.001")).select("page_id"))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200), IsNotNull(ticker)]" in plan
     assert "ReadSchema: struct<page_id:bigint,ticker:string,status:int>" in plan
+
+
+@pytest.mark.parametrize("job", [quality.null_profile_job, quality.incomplete_rows_by_date_job, quality.rows_missing_column_job,
+                                 quality.panel_summary_job, quality.date_split_job, quality.fraction_split_job,
+                                 quality.sample_per_ticker_job, quality.sample_rows_job], ids=lambda j: j.__name__)
+def test_audits_of_numbers_leave_the_statements_unread(spark, job):
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert "price_bars.parquet" in plan and "statement_items" not in plan
