@@ -1,249 +1,229 @@
 """Documents scored by masked pseudo-likelihood.
 
-A small network predicts a word from the ``REACH`` words on either side of it.
 A document's score is the sum of the log-probabilities of all its words, each
-with the word itself masked and everything around it in view.
-
-Words outside the vocabulary share one entry; their spelling is then scored
-by byte frequencies. The output is a class of words first, then a word of the
-class, which keeps the normalisation exact and cheap.
-
-Training covers the whole corpus: each document trains in one of ``rounds``
-rounds with a masked share of its words. In a round every task trains its own
-copy of the network on its documents, and the copies are averaged, weighted
-by the words they have seen, over a tree of tasks.
+with the word itself masked and the ``REACH`` words on either side in view.
+
+The model is the corpus's own counts: how often each word occurs, and how often
+each two words stand one or two places apart. It has no fixed vocabulary, and
+every word of the corpus is a target once. A word is scored by the counts
+without its own occurrence, so it never predicts itself. Each neighbour gives a
+distribution over words and the text's end, smoothed by the words' frequencies,
+and these are averaged. Words found nowhere else are spelled by byte frequencies.
+
+The counts are never in one place. Documents are packed into blocks, and each
+block sends what it counted to the tasks that add up one range of hashed keys
+each. The totals of just its own keys come back to the block. Keys are 63-bit
+hashes. Rows sent never outnumber the keys.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import keep, new_folder
 
 REACH = 2
-CLASSES = 64  # of as many words each
-SIZE = 32
-EDGE, OTHER = 0, 1  # ids of what lies beyond a text's ends, and of words outside the vocabulary
-AT_ONCE = 1 << 15
-
-
-def count_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(kind, item, n)``: occurrences of each word (kind 0) and of each byte in words (kind 1)."""
+#: Factors that tell the first of two words from the second, by their distance.
+APART = (0x9E3779B97F4A7C17, 0xC2B2AE3D27D4EB4F)
+#: What a neighbour at each distance weighs; both sides together make 1.
+WEIGHTS = (1 / 3, 1 / 6)
+EDGE = 0  # stands beyond a text's ends; no word is empty, so it has the empty word's hash
+BLOCK_WORDS = 1 << 20
+RANGE_KEYS = 1 << 21
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: small numbers compress well."""
+    return numbers.view("u1").reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(size, -1).T).reshape(-1).view(kind)
+
+
+def pack_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Blocks of whole documents: their ids and word counts, the distinct words,
+    the texts as positions in these with edges around each text, and byte counts."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        ids, sizes, texts, held = [], [], [], 0
+        known: defaultdict[bytes, int] = defaultdict()
+        known.default_factory = known.__len__
+        edges = np.full(REACH, EDGE, "<u4")
+
+        def packed():
+            words = list(known)
+            sequence = np.concatenate([edges, *texts])
+            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            times = np.repeat(np.bincount(sequence, minlength=len(words)), lengths)
+            letters = np.bincount(np.frombuffer(b"".join(words), "u1"), times, 256).astype("i8")
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
+                 pa.array([b" ".join(words)], pa.binary()), pa.array([pack(sequence)], pa.binary()), pa.array([letters], pa.list_(pa.int64()))],
+                ["block", "ids", "sizes", "words", "sequence", "letters"])
+
+        known[b""]
+        for b in batches:
+            for i, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                words = (text or b"").lower().split()
+                ids.append(i)
+                sizes.append(len(words))
+                texts += [np.fromiter(map(known.__getitem__, words), "<u4", len(words)), edges]
+                held += len(words) + REACH
+                if held >= BLOCK_WORDS:
+                    yield packed()
+                    block, ids, sizes, texts, held = block + 1, [], [], [], 0
+                    known.clear()
+                    known[b""]
+        if ids:
+            yield packed()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(make, "block long, ids array<long>, sizes array<long>, words binary, sequence binary, letters array<long>")
+
+
+def block_keys(words: bytes, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Keys of a block's words, then of its pairs, how often the block has each,
+    their order, and for each distance the key of the pair at each place of ``sequence``."""
+    from xxhash import xxh64_digest
+
+    hashes = np.frombuffer(b"".join(map(xxh64_digest, words.split(b" "))), ">u8").astype("<u8")
+    h = hashes[sequence]
+    keys, times, where = [hashes | np.uint64(1)], [np.bincount(sequence, minlength=len(hashes))], []
+    for d, factor in enumerate(APART, 1):
+        pairs = (h[:-d] * np.uint64(factor) + h[d:]) & ~np.uint64(1)  # the last bit is set in the keys of words
+        found, at, n = np.unique(pairs, return_inverse=True, return_counts=True)
+        where.append((at + sum(map(len, keys))).astype("<u4"))
+        keys.append(found)
+        times.append(n)
+    keys = np.concatenate(keys)
+    return keys, np.concatenate(times), np.argsort(keys), where
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows in a row whose first column is equal."""
+    held: list[dict] = []
+    for b in batches:
+        name = b.schema.names[0]
+        for i in range(b.num_rows):
+            row = {n: c[i].as_py() for n, c in zip(b.schema.names, b.columns)}
+            if held and held[0][name] != row[name]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``block``, ``part``, ``totals``: how often the corpus has each of a block's
+    keys in one range, in their order; ``single``: words found once, told once per range."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words, letters = Counter(), np.zeros(256, np.int64)
-            for text in b.column(0).to_pylist():
-                found = (text or b"").lower().split()
-                words.update(found)
-                letters += np.bincount(np.frombuffer(b"".join(found), "u1"), minlength=256)
-            seen = np.flatnonzero(letters).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([0] * len(words) + [1] * len(seen), pa.int32()), pa.array([*words, *(bytes([x]) for x in seen)], pa.binary()),
-                 pa.array([*words.values(), *letters[seen].tolist()], pa.int64())], ["kind", "item", "n"])
-
-    parts = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "kind int, item binary, n long")
-    return parts.groupBy("kind", "item").agg(F.sum("n").alias("n"))
-
-
-class Model:
-    """Vocabulary and weights; ``weights`` is one flat vector, so that copies can be averaged."""
-
-    def __init__(self, counts: DataFrame, seed: int = 0):
-        most = CLASSES * CLASSES - 2
-        top = counts.where("kind = 0").orderBy(F.col("n").desc(), "item").limit(most).select("item", "n").collect()
-        total = counts.where("kind = 0").agg(F.sum("n")).first()[0] or 0
-        letters = np.ones(257)
-        for item, n in counts.where("kind = 1").select("item", "n").collect():  # 256 at most
-            letters[bytes(item)[0]] += n
-        letters[256] += total  # a word's end
-        self.spelling = np.log(letters / letters.sum())
-        self.vocabulary = {bytes(r.item): i for i, r in enumerate(top, 2)}
-        n = np.ones(CLASSES * CLASSES)
-        n[2:2 + len(top)] += [r.n for r in top]
-        n[OTHER] += total - sum(r.n for r in top)
-        rng = np.random.default_rng(seed)
-        self.shapes = [(2 * REACH, CLASSES * CLASSES, SIZE), (SIZE,), (SIZE, CLASSES), (CLASSES,), (CLASSES, SIZE, CLASSES), (CLASSES, CLASSES)]
-        parts = [rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s) for s in self.shapes]
-        per_class = n.reshape(CLASSES, CLASSES)
-        parts[3] = np.log(per_class.sum(axis=1) / n.sum())  # starts from the words' frequencies
-        parts[5] = np.log(per_class / per_class.sum(axis=1, keepdims=True))
-        self.weights = np.concatenate([p.reshape(-1) for p in parts]).astype("f4")
-
-    def parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([0, *(int(np.prod(s)) for s in self.shapes)])
-        return [flat[a:z].reshape(s) for a, z, s in zip(ends, ends[1:], self.shapes)]
-
-    def ids(self, text: bytes) -> tuple[np.ndarray, float]:
-        """Word ids with the edges around them, and the spelling score of unknown words."""
-        words = text.lower().split()
-        known = self.vocabulary.get
-        ids = np.fromiter((known(w, OTHER) for w in words), np.int64, len(words))
-        unknown = [words[i] for i in np.flatnonzero(ids == OTHER).tolist()]
-        spelled = self.spelling[np.frombuffer(b"".join(unknown), "u1")].sum() + len(unknown) * self.spelling[256]
-        edge = np.full(REACH, EDGE)
-        return np.concatenate([edge, ids, edge]), float(spelled)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Log-probabilities, row by row."""
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def around(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The neighbours of the positions ``at``, one column each."""
-    return np.stack([ids[at + o] for o in range(-REACH, REACH + 1) if o])
-
-
-def hidden(parts: list[np.ndarray], context: np.ndarray) -> np.ndarray:
-    return np.tanh(sum((parts[0][o][c] for o, c in enumerate(context)), parts[1]))
-
-
-def log_probabilities(parts: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> np.ndarray:
-    h = hidden(parts, context)
-    group, member = np.divmod(target, CLASSES)
-    out = _softmax(h @ parts[2] + parts[3])[np.arange(len(h)), group]
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
-    for c, (a, z) in enumerate(zip(cuts, cuts[1:])):
-        if a < z:
-            rows = order[a:z]
-            out[rows] += _softmax(h[rows] @ parts[4][c] + parts[5][c])[np.arange(z - a), member[rows]]
+            for i in range(b.num_rows):
+                keys, times, order, _ = block_keys(b.column(1)[i].as_py(), unpack(b.column(2)[i].as_py(), "<u4"))
+                keys, times = keys[order], times[order].astype("<u4")
+                part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype("i8")
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                steps = np.diff(keys, prepend=np.uint64(0))
+                steps[starts] = keys[starts]
+                ends = [*starts[1:].tolist(), len(keys)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[starts]), pa.array([b.column(0)[i].as_py()] * len(starts), pa.int64()),
+                     pa.array([pack(steps[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary()),
+                     pa.array([pack(times[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary())], ["part", "block", "steps", "times"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            keys = [np.cumsum(unpack(r["steps"], "<u8"), dtype="<u8") for r in rows]
+            found, where = np.unique(np.concatenate(keys), return_inverse=True)
+            totals = np.bincount(where, np.concatenate([unpack(r["times"], "<u4") for r in rows])).astype("<i8")
+            single = int(((totals == 1) & (found & np.uint64(1) == 1)).sum())
+            cuts = np.cumsum([0, *map(len, keys)]).tolist()
+            for k, (r, a, z) in enumerate(zip(rows, cuts, cuts[1:])):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["block"]], pa.int64()), pa.array([r["part"]], pa.int64()), pa.array([pack(totals[where[a:z]])], pa.binary()),
+                     pa.array([0 if k else single], pa.int64())], ["block", "part", "totals", "single"])
+
+    sent = blocks.select("block", "words", "sequence").mapInArrow(send, "part long, block long, steps binary, times binary")
+    return sent.repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(add, "block long, part long, totals binary, single long")
+
+
+def log_probabilities(words: bytes, sequence: np.ndarray, totals: np.ndarray, facts: dict, prior: float) -> np.ndarray:
+    """Of each word in ``sequence``; 0 at the edges. ``totals`` are those of the block's keys, in order."""
+    keys, _, order, where = block_keys(words, sequence)
+    n = np.empty(len(keys))
+    n[order] = totals
+    vocabulary = words.split(b" ")
+    spelled = np.array([facts["spelling"][np.frombuffer(w, "u1")].sum() for w in vocabulary]) + facts["spelling"][256]
+    new = (facts["single"] + 1) / (facts["n_words"] + 1)  # the chance of a word found nowhere else
+    alone = (1 - new) * (n[:len(vocabulary)] - 1) / max(1, facts["n_words"] - 1)
+    with np.errstate(divide="ignore"):
+        alone = np.logaddexp(np.log(np.maximum(alone, 0)), np.log(new) + spelled)  # a long word's spelling can be too rare for a float
+    at = np.flatnonzero(sequence != EDGE)
+    frequency = np.exp(alone)[sequence[at]]
+    seen, none = np.zeros(len(at)), np.zeros(len(at))
+    for d, weight in enumerate(WEIGHTS, 1):
+        pairs = n[where[d - 1]]
+        around = n[:len(vocabulary)].copy()
+        around[EDGE] = facts["edges"][d - 1]
+        for neighbour, pair in ((at - d, at - d), (at + d, at)):
+            others = around[sequence[neighbour]] - 1 + prior
+            seen += weight * (pairs[pair] - 1) / others
+            none += weight * prior / others
+    out = np.zeros(len(sequence))
+    with np.errstate(divide="ignore"):
+        out[at] = np.where(seen > 0, np.log(seen + none * frequency), np.log(none) + alone[sequence[at]])
     return out
 
 
-def train_step(parts: list[np.ndarray], squares: list[np.ndarray], context: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One Adagrad step on the mean log-probability of ``target``."""
-    def move(k, where, grad):
-        squares[k][where] += grad * grad
-        parts[k][where] -= rate * grad / np.sqrt(squares[k][where])
-
-    n = len(target)
-    h = hidden(parts, context)
-    group, member = np.divmod(target, CLASSES)
-    error = np.exp(_softmax(h @ parts[2] + parts[3]))
-    error[np.arange(n), group] -= 1
-    error /= n
-    back = error @ parts[2].T
-    steps = [(2, ..., h.T @ error), (3, ..., error.sum(axis=0))]
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
-    for c, (a, z) in enumerate(zip(cuts, cuts[1:])):
-        if a < z:
-            rows = order[a:z]
-            error = np.exp(_softmax(h[rows] @ parts[4][c] + parts[5][c]))
-            error[np.arange(z - a), member[rows]] -= 1
-            error /= n
-            back[rows] += error @ parts[4][c].T
-            steps += [(4, c, h[rows].T @ error), (5, c, error.sum(axis=0))]
-    back *= 1 - h * h
-    steps.append((1, ..., back.sum(axis=0)))
-    for o, words in enumerate(context):
-        order = np.argsort(words, kind="stable")
-        found, starts = np.unique(words[order], return_index=True)
-        steps.append((0, (o, found), np.add.reduceat(back[order], starts, axis=0)))
-    for step in steps:
-        move(*step)
-
-
-def train(docs: DataFrame, text_col: str, model: Model, rounds: int, masked: float, seed: int, rate: float = 0.1,
-          batch: int = 2048) -> Model:
-    """Trains ``model`` on all documents, a ``masked`` share of the words of each."""
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    sc = docs.sparkSession.sparkContext
-    for r in range(rounds):
-        shared = sc.broadcast(model)  # of fixed size
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, rng, seen = shared.value, np.random.default_rng([seed, r]), 0
-            flat = own.weights.copy()
-            parts, squares = own.parts(flat), own.parts(np.full(len(flat), 1e-6, "f4"))
-            contexts, targets, held = [], [], 0
-            for b in batches:
-                for t in b.column(0).to_pylist():
-                    ids, _ = own.ids(t)
-                    at = np.flatnonzero(rng.random(len(ids) - 2 * REACH) < masked) + REACH
-                    contexts.append(around(ids, at))
-                    targets.append(ids[at])
-                    held += len(at)
-                    if held >= 8 * batch:
-                        context, target = np.concatenate(contexts, axis=1), np.concatenate(targets)
-                        mixed = rng.permutation(held)
-                        for i in range(0, held, batch):
-                            train_step(parts, squares, context[:, mixed[i:i + batch]], target[mixed[i:i + batch]], rate)
-                        contexts, targets, seen, held = [], [], seen + held, 0
-            if held:
-                train_step(parts, squares, np.concatenate(contexts, axis=1), np.concatenate(targets), rate)
-                seen += held
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
-
-        mine = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r)
-        copies = mine.mapInArrow(learn, "seen long, weights binary").rdd
-        sums = copies.map(lambda x: (x.seen, np.frombuffer(x.weights, "f4") * np.float64(x.seen)))
-        total = sums.treeAggregate((0, 0.0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]),
-                                   depth=3 if copies.getNumPartitions() > 1000 else 2)
-        if total[0]:
-            model.weights = (total[1] / total[0]).astype("f4")
-        shared.unpersist()
-    return model
-
-
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_words``, ``log_probability`` (the sum over
-    all words) and ``per_word``, their mean, null for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score(blocks: DataFrame, totals: DataFrame, facts: dict, prior: float) -> DataFrame:
+    """``id``, ``n_words`` and ``sum``, the log-probability, per document."""
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        parts = own.parts(own.weights)
-        for b in batches:
-            sums, sizes = [], []
-            waiting: list[np.ndarray] = []
-
-            def settle():
-                ids = np.concatenate(waiting)
-                inside = np.concatenate([np.r_[np.zeros(REACH, bool), np.ones(len(w) - 2 * REACH, bool), np.zeros(REACH, bool)] for w in waiting])
-                at = np.flatnonzero(inside)
-                found = np.zeros(len(ids))
-                for i in range(0, len(at), AT_ONCE):
-                    part = at[i:i + AT_ONCE]
-                    found[part] = log_probabilities(parts, around(ids, part), ids[part])
-                starts = np.cumsum([0, *(len(w) for w in waiting[:-1])])
-                first = len(sums) - len(waiting)
-                for k, s in enumerate(np.add.reduceat(found, starts).tolist()):
-                    sums[first + k] += s
-                waiting.clear()
-
-            held = 0
-            for text in b.column(1).to_pylist():
-                ids, spelled = own.ids(text or b"")
-                waiting.append(ids)
-                sums.append(spelled)
-                sizes.append(len(ids) - 2 * REACH)
-                held += len(ids)
-                if held > AT_ONCE:
-                    settle()
-                    held = 0
-            if waiting:
-                settle()
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["id", "n_words", "sum"])
+        for first, *rest in runs(batches):
+            sequence = unpack(first["sequence"], "<u4")
+            found = log_probabilities(first["words"], sequence, np.concatenate([unpack(r["totals"], "<i8") for r in rest]), facts, prior)
+            sizes = np.array(first["sizes"])
+            starts = np.cumsum([REACH, *(sizes[:-1] + REACH)])
+            sums = np.add.reduceat(found, starts)  # an empty text starts at an edge
+            yield pa.RecordBatch.from_arrays([pa.array(first["ids"], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["id", "n_words", "sum"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(rate, "id long, n_words long, sum double").select(
-        F.col("id").alias(id_col), "n_words", F.col("sum").alias("log_probability"),
-        F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("per_word"))
+    packed = blocks.select("block", F.lit(-1).cast("long").alias("part"), "ids", "sizes", "words", "sequence")
+    both = packed.unionByName(totals.select("block", "part", "totals"), allowMissingColumns=True)
+    return both.repartition(facts["blocks"], "block").sortWithinPartitions("block", "part").mapInArrow(rate, "id long, n_words long, sum double")
 
 
-def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4, masked: float = 0.15,
-                      seed: int = 0) -> DataFrame:
-    """Trains on ``docs`` and scores them. Null and empty texts have no words and score 0."""
-    counts = keep(count_words(docs, text_col), new_folder(docs.sparkSession, "lm"), "counts")
-    return score(docs, train(docs, text_col, Model(counts, seed), rounds, masked, seed), id_col, text_col)
+def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0) -> DataFrame:
+    """One row per document: its id, ``n_words``, ``log_probability`` (the sum over
+    all words) and ``per_word``, their mean, null for a text without words.
+
+    The words' frequencies count as much as ``prior`` occurrences of a neighbour.
+    Null and empty texts have no words and score 0.
+    """
+    folder = new_folder(docs.sparkSession, "lm")
+    blocks = keep(pack_blocks(docs, id_col, text_col), folder, "blocks")
+    # all words, then those with an edge one place away on one side, two places away, and so on
+    reached = [F.expr(f"sum(aggregate(sizes, 0L, (a, n) -> a + {n}))") for n in ("n", *(f"least(n, {d}L)" for d in range(1, REACH + 1)))]
+    n_blocks, n_words, *edges = blocks.agg(F.count(F.lit(1)), *reached).first()
+    letters = np.ones(257)
+    for byte, n in blocks.select(F.posexplode("letters")).groupBy("pos").agg(F.sum("col")).collect():  # 256 at most
+        letters[byte] += n
+    letters[256] += n_words or 0  # a word's end
+    ranges = 1 + REACH * (n_words or 0) // RANGE_KEYS
+    totals = keep(count_keys(blocks, ranges), folder, "totals")
+    facts = {"blocks": max(1, n_blocks), "n_words": n_words or 0, "edges": edges, "spelling": np.log(letters / letters.sum()),
+             "single": totals.agg(F.sum("single")).first()[0] or 0}
+    return score(blocks, totals, facts, prior).select(
+        F.col("id").alias(id_col), "n_words", F.col("sum").alias("log_probability"),
+        F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("per_word"))

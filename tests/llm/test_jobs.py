@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from marketloom.llm import queries
+from marketloom.llm import lm_scoring, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 JOBS = [queries.exact_duplicates_job, queries.quality_rules_job, queries.token_files_job, queries.shuffled_shards_job, queries.page_archive_job,
@@ -161,6 +161,14 @@ def test_pseudo_likelihood(spark, root, documents):
     assert all(r["per_word"] is None and r["log_probability"] == 0 for r in found if not r["n_words"])
 
 
+def test_rare_words_are_predicted_from_both_sides(spark):
+    # made-up words: 6,000 pairs, each found three times, so that no pair is among the most frequent
+    texts = [f"left{i} right{i}" for i in range(6000)] * 3 + [f"left{i} right{i + 1}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["per_word"] for r in rows(lm_scoring.pseudo_likelihood(docs))}
+    assert min(found[i] for i in range(200, 6000)) > max(found[i] for i in range(18000, 18100)) + 1
+
+
 def simhash(text):
     words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
