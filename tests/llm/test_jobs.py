@@ -161,6 +161,44 @@ def test_pseudo_likelihood(spark, root, documents):
     assert all(r["per_word"] is None and r["log_probability"] == 0 for r in found if not r["n_words"])
 
 
+def likelihoods(texts, prior=100):
+    """Each text's score from plain counts of all words and of all pairs one and two places apart."""
+    texts = [[w.encode() for w in WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))] for t in texts]
+    words, pairs, edges = Counter(w for t in texts for w in t), Counter(), [sum(min(len(t), d) for t in texts) for d in (1, 2)]
+    for t in texts:
+        padded = [None, None, *t, None, None]
+        pairs.update((d, a, b) for d in (1, 2) for a, b in zip(padded, padded[d:]))
+    n, letters = words.total(), Counter({b: 1 for b in range(257)})
+    for w, times in words.items():
+        for b in [*w, 256]:
+            letters[b] += times
+    new = (sum(c == 1 for c in words.values()) + 1) / (n + 1)
+    for t in texts:
+        padded, total = [None, None, *t, None, None], 0
+        for i, w in enumerate(t, 2):
+            spelled = np.log(new) + sum(np.log(letters[b] / letters.total()) for b in [*w, 256])
+            known = (1 - new) * (words[w] - 1) / max(1, n - 1)
+            alone = np.logaddexp(np.log(known), spelled) if known else spelled
+            seen = none = 0
+            for d, weight in ((1, 1 / 3), (2, 1 / 6)):
+                for near, pair in ((padded[i - d], (d, padded[i - d], w)), (padded[i + d], (d, w, padded[i + d]))):
+                    others = (edges[d - 1] if near is None else words[near]) - 1 + prior
+                    seen += weight * (pairs[pair] - 1) / others
+                    none += weight * prior / others
+            total += np.logaddexp(np.log(seen), np.log(none) + alone) if seen > 1e-15 else np.log(none) + alone
+        yield total
+
+
+def test_pseudo_likelihood_counts_every_word(spark, root, documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 20_000)
+    monkeypatch.setattr(lm_scoring, "RANGE_KEYS", 50_000)
+    found = rows(queries.pseudo_likelihood_job(spark, root))
+    want = [(order(d), s) for (d, _, _), s in zip(documents, likelihoods([t for _, t, _ in documents]))]
+    found = sorted((order(r["doc_id"]), r["log_probability"]) for r in found)
+    assert [d for d, _ in found] == [d for d, _ in sorted(want)]
+    assert np.allclose([s for _, s in found], [s for _, s in sorted(want)], rtol=1e-9)
+
+
 def test_rare_words_are_predicted_from_both_sides(spark):
     # made-up words: 6,000 pairs, each found three times, so that no pair is among the most frequent
     texts = [f"left{i} right{i}" for i in range(6000)] * 3 + [f"left{i} right{i + 1}" for i in range(100)]
