@@ -85,20 +85,35 @@ def statistics(docs: DataFrame, id_col: str, text_col: str, group_cols: list[str
 
 
 def pool_small_groups(rows: DataFrame, levels: int, least: int) -> DataFrame:
-    """``rows`` with ``pool``: the group to which a document is compared. Groups
-    of fewer than ``least`` documents are pooled by all but the last of their
-    columns, and so on; what is left at the end stays without a pool."""
+    """``rows`` with ``pool``, the group to which a document is compared, and
+    ``serves``, the groups whose estimates it enters. Groups of fewer than
+    ``least`` documents are pooled by all but the last of their columns, and so
+    on. What is left at the end is compared to all documents, those of large
+    groups included, that share as many of the columns as leave enough of them.
+    Only a corpus of fewer than ``least`` documents stays without a pool."""
     names = [f"g{i}" for i in range(levels)]
     groups = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).withColumn("pool", F.lit(None).cast("string"))
+
+    def named(kind, n):
+        return F.to_json(F.array(F.lit(f"{kind}{n}"), *[F.coalesce(F.concat(F.lit("="), g), F.lit("")) for g in names[:n]]))
+
     for n in range(levels, -1, -1):
-        name = F.to_json(F.array(F.lit(str(n)), *[F.coalesce(F.concat(F.lit("="), g), F.lit("")) for g in names[:n]]))
+        name = named("", n)
         left = F.sum(F.when(F.col("pool").isNull(), F.col("n"))).over(Window.partitionBy(*names[:n]))
         groups = groups.withColumn("left", left).withColumn(
             "pool", F.coalesce("pool", F.when(F.col("left") >= least, name))).drop("left")
+    serves = [F.col("pool")]
+    for n in range(levels - 1, -1, -1):
+        whole = Window.partitionBy(*names[:n])
+        groups = groups.withColumn("whole", F.sum("n").over(whole)).withColumn(
+            "pool", F.coalesce("pool", F.when(F.col("whole") >= least, named("all ", n)))).drop("whole")
+        groups = groups.withColumn(f"wanted{n}", F.max(F.when(F.col("pool") == named("all ", n), F.col("pool"))).over(whole))
+        serves.append(F.col(f"wanted{n}"))
+    groups = groups.withColumn("serves", F.array_distinct(F.array_compact(F.array(*serves))))
     same = F.lit(True)
     for g in names:
         same = same & F.col(f"r.{g}").eqNullSafe(F.col(f"p.{g}"))
-    return rows.alias("r").join(groups.alias("p"), same).select("r.*", "p.pool")
+    return rows.alias("r").join(groups.alias("p"), same).select("r.*", "p.pool", "p.serves")
 
 
 def distance(vector: list[str]) -> F.Column:
@@ -154,14 +169,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
     half of its words lie in repeated windows of three words. Estimates come
     from the documents that pass. One that passes is kept unless its distance
     exceeds ``limit``. Null groups are groups like any other; groups with fewer
-    than ``least`` documents are pooled, and a corpus with fewer has no
-    estimate, so that all that pass the base rules stay (null ``distance``).
+    than ``least`` documents are pooled, or compared to their whole language or
+    corpus if too few for that, and a corpus with fewer has no estimate, so that all that pass the base rules stay (null ``distance``).
     """
     folder = new_folder(docs.sparkSession, "quality")
     failed = (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     rows = keep(statistics(docs, id_col, text_col, list(group_cols)).withColumn("base_failed", failed), folder, "statistics")
     pooled = keep(pool_small_groups(rows.where("not base_failed"), len(group_cols), least), folder, "pooled")
-    estimate = minimum_covariance(pooled.where("pool is not null"), folder)
+    estimate = minimum_covariance(pooled.select(F.explode("serves").alias("pool"), *VECTOR), folder)
     judged = pooled.join(estimate, "pool", "left").withColumn("distance", F.sqrt(distance(list(VECTOR))))
     columns = ["id", "text_key", *COUNTS, "base_failed"]
     return judged.select(*columns, "distance", (F.coalesce("distance", F.lit(0.0)) <= limit).alias("kept")).union(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from marketloom.llm import lm_scoring, queries
+from marketloom.llm import lm_scoring, quality, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 JOBS = [queries.exact_duplicates_job, queries.quality_rules_job, queries.token_files_job, queries.shuffled_shards_job, queries.page_archive_job,
@@ -67,6 +67,21 @@ def test_quality_rules(spark, root, documents):
     assert sum(r["kept"] for r in passed) > 0.8 * len(passed)
 
 
+def test_a_small_group_is_judged_by_its_language(spark):
+    # made-up texts: one large source of plain words, and small ones, one of them full of symbols
+    rng = np.random.default_rng(5)
+
+    def text(mark=""):
+        return " ".join(f"w{n}{mark}" for n in rng.integers(0, 100_000, rng.integers(80, 300)))
+
+    docs = [(text(), "en", "large") for _ in range(300)] + [(text("$$$"), "en", "junk") for _ in range(30)]
+    docs += [(text(), "en", "small") for _ in range(20)] + [(text("$$$"), "de", "junk") for _ in range(5)]
+    table = spark.createDataFrame([(i, *d) for i, d in enumerate(docs)], "doc_id long, text string, lang string, source string")
+    found = rows(quality.judge(table))
+    assert len(found) == len(docs) and all(r["distance"] is not None for r in found)
+    assert all(r["kept"] == ("$" not in docs[r["id"]][0]) for r in found)
+
+
 def test_token_files(spark, root, documents, tokenizer):
     encoder = tokenizer("byte_bpe_50k.json")
     found = sorted(rows(queries.token_files_job(spark, root)), key=lambda r: r["start"])
