@@ -5,7 +5,8 @@ and source a minimum-covariance-determinant estimate finds the centre and the
 covariance of the densest part of its documents: starting from medians, it
 keeps the share of documents nearest to the current estimate and estimates
 anew from them, which never raises the determinant. A document whose
-Mahalanobis distance from its group's estimate is beyond a limit is rejected.
+Mahalanobis distance from its group's estimate is far beyond the quartiles of
+the group's distances is rejected.
 Every step is an aggregation over all documents.
 """
 
@@ -23,9 +24,12 @@ from .storage import keep, match_rows, new_folder, text_key
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
-#: Transformed statistics, each with the spread below which differences do not matter.
-VECTOR = {"log_words": 0.8, "log_word_chars": 0.15, "symbols": 0.08, "repeated_lines": 0.2, "repeated_words": 0.2,
-          "capitals": 0.12, "marks": 0.12}
+#: Transformed statistics.
+VECTOR = ["log_words", "log_word_chars", "symbols", "repeated_lines", "repeated_words", "capitals", "marks"]
+#: Added to every spread, so that a statistic that is equal in most of a group leaves its covariance invertible.
+FLOOR = 0.05
+#: Lines and words without repeats that are added to each text, so that one repeated line says little in a short one.
+MORE_LINES, MORE_WORDS = 20, 200
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEW_WORDS, REPEATED_PERCENT = 50, 50
 
@@ -62,8 +66,8 @@ def text_statistics(text: bytes) -> tuple:
     letters = capitals + len(joined) - len(joined.translate(None, LOWER))
     marks = joined.count(b"!") + joined.count(b"?")
     return (n, chars, symbols, dup_lines, again,
-            np.log1p(n), np.log1p(chars / max(1, n)), np.sqrt(symbols / max(1, n)), np.sqrt(dup_lines / max(1, len(lines))),
-            np.sqrt(again / max(1, n)), np.sqrt(capitals / max(1, letters)), np.sqrt(marks / max(1, n)))
+            np.log1p(n), np.log1p(chars / max(1, n)), np.sqrt(symbols / max(1, n)), np.sqrt(dup_lines / (MORE_LINES + len(lines))),
+            np.sqrt(again / (MORE_WORDS + n)), np.sqrt(capitals / max(1, letters)), np.sqrt(marks / max(1, n)))
 
 
 def statistics(docs: DataFrame, id_col: str, text_col: str, group_cols: list[str]) -> DataFrame:
@@ -123,16 +127,19 @@ def distance(vector: list[str]) -> F.Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i in range(p) for j in range(i, p)), F.lit(0.0))
 
 
-def minimum_covariance(rows: DataFrame, folder: str, share: float = 0.75, most_steps: int = 12,
+def minimum_covariance(rows: DataFrame, folder: str, fence: float, share: float = 0.75, most_steps: int = 12,
                        tolerance: float = 1e-3) -> DataFrame:
     """``pool``, ``centre`` and ``inverse`` covariance of the ``share`` of each
-    pool's documents with the smallest determinant that the steps arrive at."""
-    vector, floors = list(VECTOR), np.array(list(VECTOR.values()))
-    p = len(vector)
-    middle = rows.groupBy("pool").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in vector]).alias("centre"))
-    # the first estimate: medians, and the spreads that matter
-    unit = F.array(*[F.lit(float(x)) for x in np.diag(1 / floors ** 2).reshape(-1)])
-    state = keep(middle.select("pool", "centre", unit.alias("inverse"), F.lit(0.0).alias("log_det")), folder, "estimate-0")
+    pool's documents with the smallest determinant that the steps arrive at, and
+    ``limit``: the upper quartile of all the pool's distances and ``fence`` times
+    the range between the quartiles."""
+    vector, p = VECTOR, len(VECTOR)
+    quartiles = rows.groupBy("pool").agg(*[F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(v) for v in vector])
+    # the first estimate: medians, and spreads as a normal distribution with these quartiles has
+    spreads = [F.greatest(F.lit(FLOOR), (F.col(v)[2] - F.col(v)[0]) / 1.35) for v in vector]
+    unit = F.array(*[1 / (spreads[i] * spreads[i]) if i == j else F.lit(0.0) for i in range(p) for j in range(p)])
+    state = keep(quartiles.select("pool", F.array(*[F.col(v)[1] for v in vector]).alias("centre"), unit.alias("inverse"),
+                                  F.lit(0.0).alias("log_det")), folder, "estimate-0")
     moments = [F.avg(v) for v in vector] + [F.avg(F.col(a) * F.col(b)) for i, a in enumerate(vector) for b in vector[i:]]
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +149,7 @@ def minimum_covariance(rows: DataFrame, folder: str, share: float = 0.75, most_s
             for pool, m in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 centre, cov = np.array(m[:p]), np.zeros((p, p))
                 cov[upper] = m[p:]
-                cov = cov + np.triu(cov, 1).T - np.outer(centre, centre) + np.diag(floors ** 2)
+                cov = cov + np.triu(cov, 1).T - np.outer(centre, centre) + FLOOR ** 2 * np.eye(p)
                 out.append((pool, centre.tolist(), np.linalg.inv(cov).reshape(-1).tolist(), float(np.linalg.slogdet(cov)[1])))
             kinds = [pa.string(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.float64()]
             cols = list(zip(*out)) or [[]] * 4
@@ -157,18 +164,20 @@ def minimum_covariance(rows: DataFrame, folder: str, share: float = 0.75, most_s
         state = new
         if moved is None or moved < tolerance:
             break
-    return state.select("pool", "centre", "inverse")
+    far = rows.join(state, "pool").groupBy("pool").agg(F.percentile_approx(F.sqrt(distance(vector)), [0.25, 0.75], 1000).alias("q"))
+    limits = far.select("pool", (F.col("q")[1] + fence * (F.col("q")[1] - F.col("q")[0])).alias("limit"))
+    return keep(state.join(limits, "pool").select("pool", "centre", "inverse", "limit"), folder, "estimate")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"),
-          limit: float = 5.8, least: int = 100) -> DataFrame:
+          fence: float = 5.0, least: int = 100) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``text_key`` (a hash of the text), the
     counts, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or if more than
     half of its words lie in repeated windows of three words. Estimates come
     from the documents that pass. One that passes is kept unless its distance
-    exceeds ``limit``. Null groups are groups like any other; groups with fewer
+    is beyond its group's quartiles by more than ``fence`` times their range. Null groups are groups like any other; groups with fewer
     than ``least`` documents are pooled, or compared to their whole language or
     corpus if too few for that, and a corpus with fewer has no estimate, so that all that pass the base rules stay (null ``distance``).
     """
@@ -176,10 +185,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
     failed = (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     rows = keep(statistics(docs, id_col, text_col, list(group_cols)).withColumn("base_failed", failed), folder, "statistics")
     pooled = keep(pool_small_groups(rows.where("not base_failed"), len(group_cols), least), folder, "pooled")
-    estimate = minimum_covariance(pooled.select(F.explode("serves").alias("pool"), *VECTOR), folder)
-    judged = pooled.join(estimate, "pool", "left").withColumn("distance", F.sqrt(distance(list(VECTOR))))
+    estimate = minimum_covariance(pooled.select(F.explode("serves").alias("pool"), *VECTOR), folder, fence)
+    judged = pooled.join(estimate, "pool", "left").withColumn("distance", F.sqrt(distance(VECTOR)))
     columns = ["id", "text_key", *COUNTS, "base_failed"]
-    return judged.select(*columns, "distance", (F.coalesce("distance", F.lit(0.0)) <= limit).alias("kept")).union(
+    return judged.select(*columns, "distance", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True)).alias("kept")).union(
         rows.where("base_failed").select(*columns, F.lit(None).cast("double"), F.lit(False)))
 
 

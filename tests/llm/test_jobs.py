@@ -82,6 +82,21 @@ def test_a_small_group_is_judged_by_its_language(spark):
     assert all(r["kept"] == ("$" not in docs[r["id"]][0]) for r in found)
 
 
+def test_repetition_is_an_outlier_where_the_group_has_none(spark):
+    # made-up texts: lines of plain words; in the last but one 60% of the lines are repeated, in the last a single line
+    rng = np.random.default_rng(6)
+
+    def lines(n, words=12):
+        return [" ".join(f"w{x}" for x in rng.integers(0, 100_000, words)) for _ in range(n)]
+
+    texts = [lines(n) for n in rng.integers(6, 40, 400)]
+    texts += [lines(12, 20) + lines(1, 8) * 19, (one := lines(9)) + one[:1]]
+    table = spark.createDataFrame([(i, "\n".join(t), "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = {r["id"]: r for r in rows(quality.judge(table))}
+    assert not found[400]["base_failed"] and found[400]["n_repeat_words"] < 0.4 * found[400]["n_words"]
+    assert [i for i, r in found.items() if not r["kept"]] == [400]
+
+
 def test_token_files(spark, root, documents, tokenizer):
     encoder = tokenizer("byte_bpe_50k.json")
     found = sorted(rows(queries.token_files_job(spark, root)), key=lambda r: r["start"])
