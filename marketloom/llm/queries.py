@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, lm_scoring, mixing, quality, sharding, simhash, token_counts, token_files, warc
+from . import bpe, exact_dedup, lm_scoring, mixing, personal_data, quality, sharding, simhash, token_counts, token_files, warc
 from .storage import new_folder
 
 
@@ -84,3 +84,13 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
 def pseudo_likelihood_job(spark: SparkSession, root: str) -> DataFrame:
     """How probable a language model trained on all documents finds each one."""
     return lm_scoring.pseudo_likelihood(documents(spark, root))
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how many emails, IP addresses, cards and
+    phone numbers, a digest of where these lie, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, root)).select("doc_id", "spans")
+    kinds = personal_data.KINDS[:4]
+    counts = [F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] != kind), True)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("spans", kinds), 256).alias("base_sha256"),
+                        personal_data.spans_text("spans").alias("spans"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import shared_dir
 
@@ -41,6 +44,16 @@ def free_name(columns: list[str], wanted: str) -> str:
     return wanted
 
 
+def append_column(df: DataFrame, source: str, name: str, kind: T.DataType | str, make: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``df`` with the column ``name`` that ``make`` derives from the values of ``source``.
+    Only these travel to the Python workers; a column that bears the name is replaced."""
+
+    def each(values: pa.Array) -> pa.Array:
+        return make(values)
+
+    return df.withColumn(name, F.arrow_udf(each, kind)(df[source]))
+
+
 def text_key(text_col: str) -> Column:
     """Hash of a text that, next to the id, tells rows apart whose ids repeat. Null counts as empty."""
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))

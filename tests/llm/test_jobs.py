@@ -14,7 +14,8 @@ from marketloom.llm import lm_scoring, quality, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 JOBS = [queries.exact_duplicates_job, queries.quality_rules_job, queries.token_files_job, queries.shuffled_shards_job, queries.page_archive_job,
-        queries.source_mix_job, queries.token_counts_job, queries.bpe_round_trip_job, queries.pseudo_likelihood_job, queries.simhash_groups_job]
+        queries.source_mix_job, queries.token_counts_job, queries.bpe_round_trip_job, queries.pseudo_likelihood_job, queries.simhash_groups_job,
+        queries.personal_data_job]
 
 
 def rows(df):
