@@ -9,7 +9,7 @@ would have joined material across their border before both were complete.
 Positions that led nowhere are marked, so the work is linear in the piece.
 
 Texts are cut at white space first, and each worker remembers the tokens of
-the chunks it has met, up to a fixed number.
+the chunks it has met lately, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -19,19 +19,20 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from .storage import free_name
+from .storage import append_column
 
-#: Chunks whose tokens a worker remembers; it starts anew when they are reached.
-REMEMBERED = 1_000_000
+#: Chunks whose tokens a worker remembers, twice at most; as many pieces, and pairs of tokens.
+REMEMBERED = 250_000
+#: Texts that are held as Python strings at a time.
+AT_ONCE = 500
 END = "\0"  # stands for the end-of-word mark inside the automaton
 #: Separators that Python's str.split() takes for white space and Unicode's White_Space does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -46,6 +47,26 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Values by key, made when first asked for. When there are ``most``, they
+    become the older half, from which those that are asked for again return."""
+
+    def __init__(self, make: Callable, most: int):
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+            if len(key) >= 100:
+                return value
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class BacktrackingBpe:
     """Tokens of one pre-split piece, exactly as replaying the merges gives them."""
 
@@ -57,7 +78,7 @@ class BacktrackingBpe:
         pairs = [tuple(m.split(" ", 1)) if isinstance(m, str) else tuple(m) for m in merges]
         self.rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(pairs)}
         self.parts = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in reversed(pairs)}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by both tokens in one number
         entries: dict[str, tuple[int, int]] = {}
         for token, i in vocab.items():
             word = plain(token)
@@ -97,11 +118,9 @@ class BacktrackingBpe:
         return True
 
     def _may_follow(self, a: int, b: int) -> bool:
-        known = self.fits.get((a, b))
-        if known is None:
-            if len(self.fits) > 2_000_000:
-                self.fits.clear()
-            known = self.fits[a, b] = self._border(a, b, len(self.rank) + 1)
+        if len(self.fits) > 2 * REMEMBERED:
+            self.fits.clear()
+        known = self.fits[a << 32 | b] = self._border(a, b, len(self.rank) + 1)
         return known
 
     def encode(self, piece: str) -> list[int]:
@@ -117,8 +136,10 @@ class BacktrackingBpe:
         while True:
             while entry:
                 token, size = entry[0], entry[1]
-                if pos + size not in dead and (last < 0 or (fits.get((last, token)) or self._may_follow(last, token))):
-                    break
+                if pos + size not in dead:
+                    known = True if last < 0 else fits.get(last << 32 | token)
+                    if self._may_follow(last, token) if known is None else known:
+                        break
                 entry = self.shorter[token]
             if entry:
                 out.append(entry)
@@ -151,8 +172,7 @@ class BpeTokenizer:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model, split = spec["model"], spec["pre_tokenizer"]
-        self.vocab = dict(model["vocab"])
-        self.bpe = BacktrackingBpe(self.vocab, model["merges"], model.get("end_of_word_suffix") or "")
+        self.bpe = BacktrackingBpe(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
         self.words = split["type"] == "Sequence"
         if self.words:
             pattern = next(p for p in split["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
@@ -169,12 +189,8 @@ class BpeTokenizer:
         # the library looks for added tokens in the raw text, before anything else
         self.special = re.compile("|".join(f"({re.escape(t)})" for t in sorted(added, key=len, reverse=True))) if added else None
         self.letters = {b: c for b, c in enumerate(byte_letters())}
-        self.memory: dict[str, bytes] = {}  # of chunks
-        self.known: dict[str, bytes] = {}  # of pieces
-        names = {i: t for t, i in (self.vocab | added).items()}
-        strings = [names.get(i, "").encode() for i in range(max(names) + 1)]
-        self.blob = np.frombuffer(b"".join(s + b" " for s in strings), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+        self.memory = Remembered(self._chunk, REMEMBERED)
+        self.known = Remembered(self._piece, REMEMBERED)
 
     def _pieces(self, chunk: str) -> list[str]:
         if chunk.isascii() or not UNASSIGNED.search(chunk):
@@ -182,35 +198,14 @@ class BpeTokenizer:
         return [chunk[slice(*m.span())] for m in self.pattern.finditer(UNASSIGNED.sub("\ue000", chunk))]
 
     def _chunk(self, chunk: str) -> bytes:
-        found = []
-        for piece in self._pieces(chunk):
-            ids = self.known.get(piece)
-            if ids is None:
-                letters = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.letters)
-                ids = array("i", self.bpe.encode(letters)).tobytes()
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                if len(piece) < 100:
-                    self.known[piece] = ids
-            found.append(ids)
-        return b"".join(found)
+        return b"".join(map(self.known.__getitem__, self._pieces(chunk)))
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.letters)
+        return array("i", self.bpe.encode(letters)).tobytes()
 
     def _remember(self, chunks: list[str]) -> bytes:
-        memory = self.memory
-        try:
-            return b"".join(map(memory.__getitem__, chunks))
-        except KeyError:
-            if len(memory) > REMEMBERED:
-                memory.clear()
-            out = []
-            for c in chunks:
-                ids = memory.get(c)
-                if ids is None:
-                    ids = self._chunk(c)
-                    if len(c) < 100:
-                        memory[c] = ids
-                out.append(ids)
-            return b"".join(out)
+        return b"".join(map(self.memory.__getitem__, chunks))
 
     def _plain(self, text: str) -> bytes:
         if not self.words:
@@ -221,7 +216,7 @@ class BpeTokenizer:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # letter by letter: no final form
         text = text.lower()
         if NOT_SPACE.search(text):
-            return b"".join(map(self._chunk, [text]))
+            return self._chunk(text)
         return self._remember(text.split())
 
     def encode(self, text: str) -> bytes:
@@ -234,6 +229,20 @@ class BpeTokenizer:
             at = m.end()
         return b"".join(out) + self._plain(text[at:])
 
+
+class OffsetTable:
+    """Decodes ids by where each one's string starts in all strings of a tokenizer file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.words = spec["pre_tokenizer"]["type"] == "Sequence"
+        strings = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self.blob = np.frombuffer(b"".join(s + b" " for s in strings), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(s) + 1 for s in strings])])
+        self.bytes = {c: b for b, c in enumerate(byte_letters())}
+
     def token_strings(self, ids: np.ndarray) -> bytes:
         """The vocabulary's strings of ``ids``, each followed by a space."""
         start = self.offsets[ids]
@@ -250,8 +259,7 @@ class BpeTokenizer:
         strings = self.token_strings(ids)[:-1]
         if self.words or not strings:
             return strings
-        known = {c: b for b, c in self.letters.items()}
-        return bytes(known[c] for c in strings.decode() if c != " ").decode(errors="replace").encode()
+        return bytes(self.bytes[c] for c in strings.decode() if c != " ").decode(errors="replace").encode()
 
 
 @lru_cache(maxsize=4)
@@ -260,28 +268,17 @@ def load_tokenizer(path: str) -> BpeTokenizer:
     return BpeTokenizer(path)
 
 
+@lru_cache(maxsize=4)
+def load_offsets(path: str) -> OffsetTable:
+    """One offset table for each file and worker process."""
+    return OffsetTable(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default that in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _append(df: DataFrame, column: str, name: str, kind: T.DataType, make) -> DataFrame:
-    """``df`` with ``name`` made from ``column`` by ``make`` (Arrow array to Arrow array).
-    A column that already bears the name is replaced."""
-    source = free_name(df.columns, "source_")
-    rest = df.drop(name)
-    schema = T.StructType([*rest.schema.fields, T.StructField(name, kind)])
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            made = make(b.column(b.num_columns - 1))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], made], names=[*b.schema.names[:-1], name])
-
-    value = df[column]
-    return rest.withColumn(source, value).mapInArrow(each, schema) if name != column else \
-        df.withColumn(source, value).drop(column).mapInArrow(each, schema)
-
-
 def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of each text, as the ``tokenizers`` library gives
     them without special tokens around the text. A null text counts as empty
@@ -289,21 +286,21 @@ def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str
 
     def make(texts: pa.Array) -> pa.Array:
         encode = load_tokenizer(path).encode
-        found = [encode(t) if t else b"" for t in texts.to_pylist()]
+        found = [encode(t) if t else b"" for i in range(0, len(texts), AT_ONCE) for t in texts.slice(i, AT_ONCE).to_pylist()]
         ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype("i4")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    return _append(df, text_col, ids_col, T.ArrayType(T.IntegerType()), make)
+    return append_column(df, text_col, ids_col, "array<int>", make)
 
 
 def decode_ids(df: DataFrame, path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``df`` with the text of each list of token ids. A null list counts as empty."""
 
     def make(lists: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(path)
+        table = load_offsets(path)
         flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        out = [tokenizer.decode(flat[a:z]) for a, z in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        out = [table.decode(flat[a:z]) for a, z in zip(ends[:-1].tolist(), ends[1:].tolist())]
         return pa.array(out, pa.binary()).cast(pa.string())
 
     full = df.withColumn(ids_col, F.coalesce(ids_col, F.array().cast("array<int>")))
-    return _append(full, ids_col, text_col, T.StringType(), make)
+    return append_column(full, ids_col, text_col, "string", make)

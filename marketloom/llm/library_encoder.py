@@ -13,7 +13,10 @@ import re
 from array import array
 from functools import lru_cache
 
-from .bpe import NOT_SPACE, REMEMBERED
+from .bpe import NOT_SPACE
+
+#: Chunks whose ids a worker remembers; it starts anew when they are reached.
+REMEMBERED = 1_000_000
 
 
 class LibraryEncoder:

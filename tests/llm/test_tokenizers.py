@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketloom.llm.bpe import BpeTokenizer
+from marketloom.llm import bpe
+from marketloom.llm.bpe import BpeTokenizer, OffsetTable
 from marketloom.llm.library_encoder import LibraryEncoder
 
 from .conftest import ODD_TEXTS
@@ -20,15 +21,24 @@ TEXTS = st.lists(PARTS | st.text(st.characters(exclude_categories=["Cs", "Cn"]),
 
 @pytest.mark.parametrize("name, make", [("byte_bpe_50k.json", LibraryEncoder), ("byte_bpe_50k.json", BpeTokenizer), ("word_bpe_49k.json", BpeTokenizer)])
 def test_same_ids_and_text(tokenizer, name, make):
-    library, own = tokenizer(name), make(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library, own, table = tokenizer(name), make(path), OffsetTable(path)
 
     def same(text):
         ids = library.encode(text, add_special_tokens=False).ids
         found = np.frombuffer(own.encode(text), "<u4")
         assert found.tolist() == ids
         if make is BpeTokenizer:
-            assert own.decode(found.astype("i4")).decode() == library.decode(ids, skip_special_tokens=False)
+            assert table.decode(found.astype("i4")).decode() == library.decode(ids, skip_special_tokens=False)
 
     for text in ODD_TEXTS:
         same(text or "")
     settings(max_examples=400, deadline=None)(given(TEXTS)(same))()
+
+
+def test_forgetting_changes_nothing(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    own, library = BpeTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), tokenizer("word_bpe_49k.json")
+    text = " ".join(f"word{i % 5}, unlikely{i}" for i in range(500))
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(len(own.memory), len(own.memory.older), len(own.known)) <= 3
