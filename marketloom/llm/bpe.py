@@ -29,10 +29,8 @@ from pyspark.sql import functions as F
 
 from .storage import append_column
 
-#: Chunks whose tokens a worker remembers, twice at most; as many pieces, and pairs of tokens.
-REMEMBERED = 250_000
-#: Texts that are held as Python strings at a time.
-AT_ONCE = 500
+#: Chunks whose tokens a worker remembers, and pairs of tokens, twice at most; a third as many pieces of other chunks.
+REMEMBERED = 150_000
 END = "\0"  # stands for the end-of-word mark inside the automaton
 #: Separators that Python's str.split() takes for white space and Unicode's White_Space does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -190,7 +188,7 @@ class BpeTokenizer:
         self.special = re.compile("|".join(f"({re.escape(t)})" for t in sorted(added, key=len, reverse=True))) if added else None
         self.letters = {b: c for b, c in enumerate(byte_letters())}
         self.memory = Remembered(self._chunk, REMEMBERED)
-        self.known = Remembered(self._piece, REMEMBERED)
+        self.known = Remembered(self._piece, REMEMBERED // 3)
 
     def _pieces(self, chunk: str) -> list[str]:
         if chunk.isascii() or not UNASSIGNED.search(chunk):
@@ -198,7 +196,8 @@ class BpeTokenizer:
         return [chunk[slice(*m.span())] for m in self.pattern.finditer(UNASSIGNED.sub("\ue000", chunk))]
 
     def _chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.known.__getitem__, self._pieces(chunk)))
+        pieces = self._pieces(chunk)
+        return self._piece(chunk) if pieces == [chunk] else b"".join(map(self.known.__getitem__, pieces))
 
     def _piece(self, piece: str) -> bytes:
         letters = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.letters)
@@ -286,7 +285,7 @@ def encode_texts(df: DataFrame, path: str, text_col: str = "text", ids_col: str
 
     def make(texts: pa.Array) -> pa.Array:
         encode = load_tokenizer(path).encode
-        found = [encode(t) if t else b"" for i in range(0, len(texts), AT_ONCE) for t in texts.slice(i, AT_ONCE).to_pylist()]
+        found = [encode(t) if t else b"" for t in texts.to_pylist()]
         ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype("i4")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
 

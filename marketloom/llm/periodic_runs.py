@@ -224,7 +224,7 @@ def find_periodic_runs(df: DataFrame, text_col: str = "text", runs_col: str = "r
         return pa.StructArray.from_arrays([runs, pa.array([t for _, t in found], pa.binary()).cast(pa.string())], ["runs", "collapsed"])
 
     both = free_name(df.columns, "found")
-    searched = append_column(df, text_col, both, "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>", make)
+    searched = append_column(df, text_col, both, "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>", make, at_once=1000)
     return searched.withColumns({runs_col: searched[both]["runs"], collapsed_col: searched[both]["collapsed"]}).drop(both)
 
 

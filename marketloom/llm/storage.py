@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import shared_dir
 
@@ -36,6 +35,12 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def spread(rows: DataFrame, n_bytes: int, *keys: str, task_bytes: int = 32 << 20) -> DataFrame:
+    """``rows``, which are small themselves but make a task read ``n_bytes`` in all,
+    dealt to as many tasks as that takes. Left to itself, Spark would merge them into one."""
+    return rows.repartition(max(1, -(-n_bytes // task_bytes)), *keys)
+
+
 def free_name(columns: list[str], wanted: str) -> str:
     """``wanted``, or a variation that clashes with none of ``columns``."""
     taken = {c.lower() for c in columns}
@@ -44,12 +49,15 @@ def free_name(columns: list[str], wanted: str) -> str:
     return wanted
 
 
-def append_column(df: DataFrame, source: str, name: str, kind: T.DataType | str, make: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with the column ``name`` that ``make`` derives from the values of ``source``.
-    Only these travel to the Python workers; a column that bears the name is replaced."""
+def append_column(df: DataFrame, source: str, name: str, kind: str, make: Callable[[pa.Array], pa.Array], at_once: int = 500) -> DataFrame:
+    """``df`` with the column ``name`` that ``make`` derives from ``at_once`` values
+    of ``source`` at a time. Only these travel to the Python workers, which hold the
+    results of no more rows than that; a column that bears the name is replaced."""
 
-    def each(values: pa.Array) -> pa.Array:
-        return make(values)
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for i in range(0, len(values), at_once):
+                yield make(values.slice(i, at_once))
 
     return df.withColumn(name, F.arrow_udf(each, kind)(df[source]))
 
