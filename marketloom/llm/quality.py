@@ -13,6 +13,7 @@ Every step is an aggregation over all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,7 @@ def pool_small_groups(rows: DataFrame, levels: int, least: int) -> DataFrame:
     for n in range(levels - 1, -1, -1):
         whole = Window.partitionBy(*names[:n])
         groups = groups.withColumn("whole", F.sum("n").over(whole)).withColumn(
-            "pool", F.coalesce("pool", F.when(F.col("whole") >= least, named("all ", n)))).drop("whole")
+            "pool", F.coalesce("pool", F.when((F.col("whole") >= least) | F.lit(n == 0), named("all ", n)))).drop("whole")
         groups = groups.withColumn(f"wanted{n}", F.max(F.when(F.col("pool") == named("all ", n), F.col("pool"))).over(whole))
         serves.append(F.col(f"wanted{n}"))
     groups = groups.withColumn("serves", F.array_distinct(F.array_compact(F.array(*serves))))
@@ -127,19 +128,19 @@ def distance(vector: list[str]) -> F.Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i in range(p) for j in range(i, p)), F.lit(0.0))
 
 
-def minimum_covariance(rows: DataFrame, folder: str, fence: float, share: float = 0.75, most_steps: int = 12,
-                       tolerance: float = 1e-3) -> DataFrame:
+def minimum_covariance(rows: DataFrame, folder: str, fence: float, share: float = 0.75, gain: float = 0.01) -> DataFrame:
     """``pool``, ``centre`` and ``inverse`` covariance of the ``share`` of each
     pool's documents with the smallest determinant that the steps arrive at, and
     ``limit``: the upper quartile of all the pool's distances and ``fence`` times
-    the range between the quartiles."""
+    the range between the quartiles. A pool takes steps for as long as each one
+    lowers the logarithm of the determinant by ``gain``; the floor bounds it from below."""
     vector, p = VECTOR, len(VECTOR)
     quartiles = rows.groupBy("pool").agg(*[F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(v) for v in vector])
     # the first estimate: medians, and spreads as a normal distribution with these quartiles has
     spreads = [F.greatest(F.lit(FLOOR), (F.col(v)[2] - F.col(v)[0]) / 1.35) for v in vector]
     unit = F.array(*[1 / (spreads[i] * spreads[i]) if i == j else F.lit(0.0) for i in range(p) for j in range(p)])
     state = keep(quartiles.select("pool", F.array(*[F.col(v)[1] for v in vector]).alias("centre"), unit.alias("inverse"),
-                                  F.lit(0.0).alias("log_det")), folder, "estimate-0")
+                                  F.lit(float("inf")).alias("log_det")), folder, "estimate-0")
     moments = [F.avg(v) for v in vector] + [F.avg(F.col(a) * F.col(b)) for i, a in enumerate(vector) for b in vector[i:]]
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,15 +156,21 @@ def minimum_covariance(rows: DataFrame, folder: str, fence: float, share: float
             cols = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds)], ["pool", "centre", "inverse", "log_det"])
 
-    for step in range(1, most_steps + 1):
+    finished = None
+    for step in count(1):
         placed = rows.join(state, "pool").withColumn("d", distance(vector))
-        cut = placed.groupBy("pool").agg(F.percentile_approx("d", share, 1000).alias("cut"))
+        cut = keep(placed.groupBy("pool").agg(F.percentile_approx("d", share, 10_000).alias("cut")), folder, f"cut-{step}")
         near = placed.join(cut, "pool").where("d <= cut").groupBy("pool").agg(F.array(*moments).alias("moments"))
-        new = keep(near.mapInArrow(invert, state.schema), folder, f"estimate-{step}")
-        moved = new.join(state.select("pool", F.col("log_det").alias("old")), "pool").agg(F.max(F.abs(F.col("log_det") - F.col("old")))).first()[0]
-        state = new
-        if moved is None or moved < tolerance:
+        old = state.select("pool", F.struct(*state.columns).alias("old"))
+        new = near.mapInArrow(invert, state.schema).select("pool", F.struct(*state.columns).alias("new")).join(old, "pool")
+        falls = F.col("new.log_det") < F.col("old.log_det") - gain
+        better = F.when(F.col("new.log_det") < F.col("old.log_det"), F.col("new")).otherwise(F.col("old"))
+        new = keep(new.select(falls.alias("falls"), better.alias("best")), folder, f"estimate-{step}")
+        done, state = new.where("not falls").select("best.*"), new.where("falls").select("best.*")
+        finished = finished.union(done) if finished else done
+        if state.isEmpty():
             break
+    state = keep(finished, folder, "final")
     far = rows.join(state, "pool").groupBy("pool").agg(F.percentile_approx(F.sqrt(distance(vector)), [0.25, 0.75], 1000).alias("q"))
     limits = far.select("pool", (F.col("q")[1] + fence * (F.col("q")[1] - F.col("q")[0])).alias("limit"))
     return keep(state.join(limits, "pool").select("pool", "centre", "inverse", "limit"), folder, "estimate")
@@ -175,11 +182,12 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
     counts, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or if more than
-    half of its words lie in repeated windows of three words. Estimates come
-    from the documents that pass. One that passes is kept unless its distance
-    is beyond its group's quartiles by more than ``fence`` times their range. Null groups are groups like any other; groups with fewer
+    half of its words lie in repeated windows of three words; its ``distance`` is
+    null. Estimates come from the documents that pass. One that passes is kept
+    unless its distance is beyond its group's quartiles by more than ``fence``
+    times their range. Null groups are groups like any other; groups with fewer
     than ``least`` documents are pooled, or compared to their whole language or
-    corpus if too few for that, and a corpus with fewer has no estimate, so that all that pass the base rules stay (null ``distance``).
+    corpus if too few for that.
     """
     folder = new_folder(docs.sparkSession, "quality")
     failed = (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
