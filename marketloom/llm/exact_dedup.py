@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import file_system, free_name, keep, new_folder
+from .storage import file_system, free_name, keep, new_folder, spread
 
 DIRECTORY = ("file string, start long, n_bytes long, head_bytes long, prefix long, depth int, "
              "range_bits int, n_texts long, tied boolean")
@@ -188,7 +188,8 @@ def read_groups(directory: DataFrame) -> DataFrame:
                     [digests.cast(pa.binary()), pa.array(e["keep_id"], mask=~e["has_id"]), pa.array(e["size"]), pa.array(e["ties"])],
                     ["digest", "keep_id", "group_size", "ties"])
 
-    return (directory.select("file", "start", "head_bytes").repartition("file", "start")
+    n_bytes = directory.agg(F.sum("head_bytes")).first()[0] or 0
+    return (spread(directory.select("file", "start", "head_bytes"), 4 * n_bytes, "file", "start")
             .mapInArrow(heads, "digest binary, keep_id long, group_size long, ties long"))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .library_encoder import library_encoder
-from .storage import file_system, keep, new_folder
+from .storage import file_system, keep, new_folder, spread
 
 BLOCK = 1024
 MAGIC = b"PFORIDS1"
@@ -181,7 +181,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     documents before it), ``n_tokens`` and ``ids`` (little-endian 32-bit)."""
     # one row per file, so that this window stays small
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    files = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")).repartition("file")
+    files = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    # ids take some two bytes each in the files and four when read
+    files = spread(files, 4 * (manifest.agg(F.sum("n_tokens")).first()[0] or 0), "file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, kinds = ["doc_id", "start", "n_tokens", "ids"], [pa.int64()] * 3 + [pa.binary()]
