@@ -40,7 +40,7 @@ def page_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """Archives all pages as WARC, each distinct payload once, and lists the
     records as read back."""
     folder = warc.archive_pages(spark.read.parquet(f"{root}/pages.parquet"))
-    return warc.read_archives(spark, folder, payload=False).select(
+    return warc.resolve_revisits(warc.read_archives(spark, folder), new_folder(spark, "warc-records")).select(
         warc.id_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.id_of("refers_to").alias("refers_to"))
 

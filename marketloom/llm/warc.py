@@ -247,9 +247,10 @@ def read_records(f, keeps, with_payload: bool, packed: bool) -> Iterator[tuple]:
             body = bytes(found.data[start:start + length])
             if "application/http" in fields.get("Content-Type", ""):
                 body = body.partition(b"\r\n\r\n")[2]
+            row["payload_digest"] = payload_digest(body)  # of what was read, whatever the header says
         at = found.end(start + length + 4)
         if wanted:
-            size = fields.get(FULL_LENGTH) or (body if body is None else len(body))
+            size = fields.get(FULL_LENGTH) if body is None else len(body)
             yield (row["record_id"], row["record_type"], row["target_uri"], row["payload_digest"],
                    None if size is None else int(size), row["refers_to"], fields, body)
 
@@ -280,6 +281,20 @@ def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> Dat
     return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
 
 
+def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
+    """``records`` as read with payloads, without these, in which each revisit has
+    the length and the digest of the response that it refers to; null if the
+    archives hold no such response."""
+    records = keep(records.drop("payload", "headers"), folder, "records")
+    key = ["record_id", "payload_digest"]
+    stored = records.where("record_type = 'response'").groupBy(*key).agg(F.first("payload_bytes").alias("stored_bytes"))
+    stored = stored.toDF("stored_id", "stored_digest", "stored_bytes")
+    same = (records["refers_to"] == stored["stored_id"]) & (records["payload_digest"] == stored["stored_digest"])
+    revisits = records.where("record_type = 'revisit'").join(stored, same, "left").withColumns(
+        {"payload_digest": F.col("stored_digest"), "payload_bytes": F.col("stored_bytes")})
+    return records.where("not record_type <=> 'revisit'").union(revisits.select(*records.columns))
+
+
 def archive_pages(pages: DataFrame, **options) -> str:
     """Archives ``pages`` in a new folder and returns the folder."""
     folder = new_folder(pages.sparkSession, "warc")
