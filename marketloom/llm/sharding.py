@@ -20,6 +20,8 @@ from .storage import free_name
 
 #: Rows that a task hands back together.
 AT_ONCE = 1000
+#: Tasks of the second pass; with more buckets than these, a task shuffles several, one after the other.
+MOST_TASKS = 50_000
 
 
 def shuffle_into_shards(df: DataFrame, id_col: str, shards: int, folder: str, seed: int = 0,
@@ -27,15 +29,17 @@ def shuffle_into_shards(df: DataFrame, id_col: str, shards: int, folder: str, se
     """Writes ``df`` under ``folder`` by ``shard``, each in the order of ``slot``,
     and returns the written table.
 
-    The order depends on the ids and ``seed`` alone, so a rerun gives the same
-    shards. Rows with one id fall into one bucket; a null id is an id like any
-    other. Fewer rows than shards leave some shards empty. Columns of ``df``
+    The order depends on the rows and ``seed`` alone, so a rerun gives the same
+    shards. Rows without an id, or that share one, are told apart by their other
+    values; only rows that are equal throughout fall into one bucket. Fewer rows than shards leave some shards empty. Columns of ``df``
     named ``shard`` or ``slot`` are replaced.
     """
     df = df.drop("shard", "slot")
     columns = df.columns
     bucket, order = free_name(columns, "bucket_"), free_name(columns, "order_")
-    key = F.xxhash64(F.lit(seed), F.col(id_col))
+    # rows of a bucket start from one order, whatever order the scatter delivered them in
+    same = [c for c in (id_col, *[f.name for f in df.schema.fields if f.name != id_col and isinstance(f.dataType, T.AtomicType)])]
+    key = F.xxhash64(F.lit(seed), *same)
     sizes = [F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
              for f in df.schema.fields]
     total, n_bytes = df.agg(F.count(F.lit(1)), F.sum(sum(sizes, F.lit(0)))).first()
@@ -79,9 +83,7 @@ def shuffle_into_shards(df: DataFrame, id_col: str, shards: int, folder: str, se
             yield from shuffled()
 
     scattered = df.withColumn(order, key).withColumn(bucket, place)
-    # rows of a bucket start from one order, whatever order the scatter delivered them in
-    same = [c for c in (id_col, *[f.name for f in df.schema.fields if f.name != id_col and isinstance(f.dataType, T.AtomicType)])]
-    ready = scattered.repartition(bucket).sortWithinPartitions(bucket, order, *same).drop(order)
+    ready = scattered.repartitionById(min(buckets, MOST_TASKS), bucket).sortWithinPartitions(bucket, order, *same).drop(order)
     path = f"{folder}/shards"
     ready.mapInArrow(permute, schema).write.partitionBy("shard").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
