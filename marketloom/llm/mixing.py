@@ -96,6 +96,8 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, folder: str, tolerance
             F.coalesce(miss, F.lit(0.0)).alias("miss")), folder, f"tilts-{step}")
         if (state.agg(F.max("miss")).first()[0] or 0.0) <= tolerance:
             break
+    else:
+        raise ValueError(f"some source still misses its target after {most_steps} steps")
     return state.select("source", "source_size", "target", "tilt")
 
 
@@ -142,8 +144,10 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, id_col: str
     tilts = solve_tilts(histogram, source_targets(totals.select("source", "source_size"), weights, share), folder)
     per_source = tilts.alias("t").join(totals.alias("n"), F.expr("t.source <=> n.source")).select(
         "t.source", "t.source_size", "target", "tilt", F.ceil(F.col("n_docs") / BATCH).alias("batches"))
-    order = F.xxhash64(F.lit(seed), "id", "text_key")
-    placed = rows.alias("r").join(per_source.alias("p"), F.expr("r.source <=> p.source")).select(
+    # rows that repeat are numbered, so that they spread over the batches
+    numbered = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("times")).withColumn("number", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    order = F.xxhash64(F.lit(seed), "id", "text_key", "number")
+    placed = numbered.alias("r").join(per_source.alias("p"), F.expr("r.source <=> p.source")).select(
         "id", "text_key", "r.source", "size", "source_size", "target", _rate(F.col("tilt"), F.col("size")).alias("rate"),
         order.alias("order"), F.pmod(order, F.col("batches")).alias("batch"))
     row = F.struct("id", "text_key", "source", "size", "source_size", "target", "rate")
