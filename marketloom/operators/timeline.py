@@ -111,10 +111,13 @@ def carried_statement_values(curated: DataFrame, matched: DataFrame) -> DataFram
     w = (Window.partitionBy("ticker").orderBy("period_end")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     history = F.collect_list(F.coalesce(F.col("m"), F.create_map().cast("map<string,double>"))).over(w)
-    empty = F.create_map().cast("map<string,double>")
-    folded = F.aggregate(history, empty,
-                         lambda acc, m: F.map_zip_with(acc, m, lambda k, a, b: F.coalesce(b, a)))
-    return per_period.select("ticker", "period_end", folded.alias("statement_values"))
+    return per_period.select("ticker", "period_end", fold_maps(history).alias("statement_values"))
+
+
+def fold_maps(maps: F.Column) -> F.Column:
+    """One map of a list of maps: each key has its value in the last map that holds one."""
+    return F.aggregate(maps, F.create_map().cast("map<string,double>"),
+                       lambda acc, m: F.map_zip_with(acc, m, lambda k, a, b: F.coalesce(b, a)))
 
 
 def bars_with_statements(bars: DataFrame, curated: DataFrame, lag_days: int = 0) -> DataFrame:

@@ -14,11 +14,13 @@ from ..operators import insider as ins_ops
 from ..operators import statements as st_ops
 from ..operators import timeline
 from ..operators.bars import bars_for_universe
-from ..session import EXCHANGE_ZONE, cut_lineage, table_dir
+from ..operators.encoding import encode, fit_encoder
+from ..operators.versions import bars_with_known_values, statement_versions
+from ..session import EXCHANGE_ZONE, cut_lineage, prepare, table_dir
 from ..sources import landing
 from ..sources.sinks import overwrite_table
 from .fundamentals import annual_periods, bars_with_values
-from .panel import clean_trades, curated_statements, daily_bars
+from .panel import clean_trades, curated_statements, daily_bars, net_insider_transactions
 from .scrape import extract_index_tickers_job, map_vendor_labels_job
 from .snapshots import earnings_dates_history_job
 
@@ -112,9 +114,7 @@ def reconcile(vendor: DataFrame, pages: DataFrame, curated: DataFrame) -> DataFr
     vendor = (vendor.where(F.col("canonical_value").isNotNull()).join(pages.select("page_id", "fetched_at"), "page_id")
               .groupBy("ticker", "label", "year").agg(F.max_by(F.struct("statement", "item", "canonical_value"), latest).alias("v"))
               .select("ticker", "label", "year", "v.statement", "v.item", F.col("v.canonical_value").alias("vendor_value")))
-    known = (curated.where((F.col("frequency") == "annual") & F.col("value").isNotNull())
-             .groupBy("ticker", F.year("period_end").alias("year"), "statement", "item")
-             .agg(F.max_by("value", "period_end").alias("statement_value")))
+    known = yearly_annual_values(curated)
     difference = safe_divide(F.col("vendor_value") - F.col("statement_value"), F.abs("statement_value"))
     return vendor.join(known, ["ticker", "year", "statement", "item"]).select(
         "ticker", "label", "year", "statement", "item", "vendor_value", "statement_value", difference.alias("relative_difference"))
@@ -182,3 +182,54 @@ def compare_companies_job(spark: SparkSession, root: str) -> DataFrame:
         "ticker", "company_name", "market", "sector", "date", "close", "rsi", "return_lag_20", "price", "market_cap", "pe_ratio",
         "pb_ratio", "ev_ebitda", "period_end", "current_ratio", "debt_equity_ratio", "roe", "altman_z_score", "revenue_yoy_growth",
         "net_insider_shares_6m")
+
+
+def net_insider_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether insiders last bought or sold on balance, per bar, and how that changed."""
+    return net_insider_transactions(daily_bars(spark, root), insider_net_flow_job(spark, root))
+
+
+def statement_value_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each statement value with the time it became known."""
+    prepare(spark)
+    return statement_versions(landing.read_statement_items(spark, root))
+
+
+def bars_with_known_statement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars with the statement values that were known on their date."""
+    return bars_with_known_values(daily_bars(spark, root), statement_value_versions_job(spark, root))
+
+
+def yearly_annual_values(curated: DataFrame) -> DataFrame:
+    """Annual statement values per company, calendar year and line item; of several periods in a year the latest counts."""
+    return (curated.where((F.col("frequency") == "annual") & F.col("value").isNotNull())
+            .groupBy("ticker", F.year("period_end").alias("year"), "statement", "item")
+            .agg(F.max_by("value", "period_end").alias("statement_value")))
+
+
+def yearly_history(curated: DataFrame, vendor: DataFrame, pages: DataFrame) -> DataFrame:
+    """The annual values of both vendors as one history; where both have one, that of the statements counts."""
+    key = ["ticker", "year", "statement", "item"]
+    mapped = vendor.where(F.col("item").isNotNull() & F.col("statement").isNotNull() & F.col("canonical_value").isNotNull())
+    per_page = mapped.groupBy(*key, "page_id").agg(F.min_by("canonical_value", "label").alias("v")).join(pages.select("page_id", "fetched_at"), "page_id")
+    scraped = per_page.groupBy(*key).agg(F.max_by("v", F.struct("fetched_at", "page_id")).alias("page_value"))
+    both = yearly_annual_values(curated).join(scraped, key, "full")
+    return both.select(*key, F.coalesce("statement_value", "page_value").alias("value"),
+                       F.when(F.col("statement_value").isNotNull(), "statements").otherwise("pages").alias("source"))
+
+
+def yearly_statement_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Annual values per company and line item, from statements and, for earlier years, vendor pages."""
+    return yearly_history(curated_statements(spark, root), map_vendor_labels_job(spark, root), landing.read_vendor_pages(spark, root))
+
+
+LISTING_COLUMNS = ["market", "sector", "currency"]
+
+
+def encode_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """An indicator vector of market, sector and currency per listing; the encoder
+    is stored as the table ``listing_encoder``, for listings that arrive later."""
+    listings = landing.read_listings(spark, root)
+    learnt = fit_encoder(listings, LISTING_COLUMNS)
+    path = overwrite_table(learnt, table_dir(spark, root, "listing_encoder"))
+    return encode(listings, spark.read.schema(learnt.schema).parquet(path), LISTING_COLUMNS).select("ticker", "size", "positions")

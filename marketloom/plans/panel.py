@@ -201,7 +201,7 @@ def build_feature_panel_job(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.sinks import overwrite_table
     df = panel(spark, root).withColumn("year", F.year("date"))
     path = overwrite_table(df, table_dir(spark, root, "panel"), partition_by=["year"])
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return spark.read.schema(df.schema).parquet(path).select(*PANEL_COLUMNS)
 
 
 def statement_wide_annual_job(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +321,18 @@ def momentum_10_job(spark: SparkSession, root: str) -> DataFrame:
     return ind.momentum(_bars(spark, root, "close")).drop("close")
 
 
+def net_insider_transactions(bars: DataFrame, flow: DataFrame) -> DataFrame:
+    """Per bar the shares that insiders bought less those they sold on the latest
+    trade day up to it, 0 before the first, and the change from the previous bar.
+
+    ``flow``: (ticker, trade_date, net_shares)."""
+    days = flow.select("ticker", "trade_date", F.col("net_shares").alias("shares"), F.lit(0.0).alias("value"), F.lit(0).alias("transaction_count"))
+    level = F.coalesce(F.col("_ins.shares"), F.lit(0).cast("bigint"))
+    carried = timeline.align_asof(bars.select("ticker", "date"), insider_days=days).select("ticker", "date", level.alias("net_insider_shares"))
+    change = F.col("net_insider_shares") - F.lag("net_insider_shares").over(ind.by_ticker())
+    return carried.withColumn("net_insider_change", change)
+
+
 def net_insider(df: DataFrame, mode: str = "level") -> DataFrame:
     """``net_insider_transactions``: the insider shares carried by each bar
     (``'level'``), or their change from the previous bar (``'diff'``)."""

@@ -54,9 +54,9 @@ def quarantine_bad_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 def decode_snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
     decoded = decoded_snapshots(spark, root)
     overwrite_table(quarantine(decoded), table_dir(spark, root, "snapshot_quarantine"))
-    path = overwrite_table(table_cells(decoded), table_dir(spark, root, "snapshot_cells"),
-                           partition_by=["dataset"])
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    cells = table_cells(decoded)
+    path = overwrite_table(cells, table_dir(spark, root, "snapshot_cells"), partition_by=["dataset"])
+    return spark.read.schema(cells.schema).parquet(path).select(*CELL_COLUMNS)
 
 
 def snapshot_log_append_job(spark: SparkSession, root: str) -> DataFrame:

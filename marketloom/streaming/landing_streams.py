@@ -108,8 +108,6 @@ def stream_insider_totals(spark: SparkSession, root: str, out: str) -> str:
         # two writes still brings the totals up to date.
         days = trades.select("ticker", "trade_date", "month").distinct()
         months = [r[0] for r in days.select("month").distinct().collect()]
-        if not months:
-            return
         all_trades = spark.read.schema(trades.schema).parquet(trades_path).where(F.col("month").isin(months))
         touched = all_trades.join(days, ["ticker", "trade_date", "month"], "left_semi")
         totals = ins_ops.daily_totals(touched).withColumn("month", _month("trade_date"))
