@@ -3,17 +3,21 @@
 A document's score is the sum of the log-probabilities of all its words, each
 with the word itself masked and the ``REACH`` words on either side in view.
 
-The model is the corpus's own counts: how often each word occurs, and how often
-each two words stand one or two places apart. It has no fixed vocabulary, and
-every word of the corpus is a target once. A word is scored by the counts
-without its own occurrence, so it never predicts itself. Each neighbour gives a
-distribution over words and the text's end, smoothed by the words' frequencies,
-and these are averaged. Words found nowhere else are spelled by byte frequencies.
+A window network predicts the masked word. Its experts are the words in view: each
+knows from the whole corpus which words stand at that distance from it. The network
+sees how often each of these neighbours occurs, and whether the text ends there, and
+decides how far to trust each one, and how far the plain frequencies of words. It is
+trained with numpy on every word position of the corpus, once: a network per block of
+documents, all from the same start, and then their average.
+
+There is no fixed vocabulary: what the experts know grows with the corpus. A word is
+predicted by the counts without its own occurrence, so it never predicts itself. Words
+found nowhere else are spelled by byte frequencies.
 
 The counts are never in one place. Documents are packed into blocks, and each
 block sends what it counted to the tasks that add up one range of hashed keys
-each. The totals of just its own keys come back to the block. Keys are 63-bit
-hashes. Rows sent never outnumber the keys.
+each. The totals of just its own keys come back to the block. Keys have bits enough
+for a thousand times as many as the corpus can have. Rows sent never outnumber the keys.
 """
 
 from __future__ import annotations
@@ -32,11 +36,13 @@ from .storage import keep, new_folder
 REACH = 2
 #: Factors that tell the first of two words from the second, by their distance.
 APART = (0x9E3779B97F4A7C17, 0xC2B2AE3D27D4EB4F)
-#: What a neighbour at each distance weighs; both sides together make 1.
-WEIGHTS = (1 / 3, 1 / 6)
 EDGE = 0  # stands beyond a text's ends; no word is empty, so it has the empty word's hash
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 RANGE_KEYS = 1 << 21
+#: The network's inputs (two for each neighbour, and 1), hidden units, and experts (the neighbours, and frequency).
+INPUTS, HIDDEN, EXPERTS = 4 * REACH + 1, 16, 2 * REACH + 1
+#: Words that a training step looks at.
+STEP_WORDS = 2048
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -91,22 +97,25 @@ def pack_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(make, "block long, ids array<long>, sizes array<long>, words binary, sequence binary, letters array<long>")
 
 
-def block_keys(words: bytes, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Keys of a block's words, then of its pairs, how often the block has each,
-    their order, and for each distance the key of the pair at each place of ``sequence``."""
+def key_bits(n_words: int) -> int:
+    return max(40, 10 + ((1 + REACH) * n_words).bit_length())
+
+
+def block_keys(words: bytes, sequence: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The key of the word at each place of ``sequence``, then for each distance the key
+    of the pair that starts there. Each of these kinds has larger keys than the one before."""
     from xxhash import xxh64_digest
 
-    hashes = np.frombuffer(b"".join(map(xxh64_digest, words.split(b" "))), ">u8").astype("<u8")
-    h = hashes[sequence]
-    keys, times, where = [hashes | np.uint64(1)], [np.bincount(sequence, minlength=len(hashes))], []
+    h = np.frombuffer(b"".join(map(xxh64_digest, words.split(b" "))), ">u8").astype("<u8")[sequence]
+    short = np.uint64(64 - bits)
+    yield h >> short
     for d, factor in enumerate(APART, 1):
-        pairs = (h[:-d] * np.uint64(factor) + h[d:]) & ~np.uint64(1)  # the last bit is set in the keys of words
-        found, at, n = np.unique(pairs, return_inverse=True, return_counts=True)
-        where.append((at + sum(map(len, keys))).astype("<u4"))
-        keys.append(found)
-        times.append(n)
-    keys = np.concatenate(keys)
-    return keys, np.concatenate(times), np.argsort(keys), where
+        yield ((h[:-d] * np.uint64(factor) + h[d:]) >> short) + np.uint64(d << bits)
+
+
+def firsts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted keys differs from the one before."""
+    return np.concatenate([[True], ordered[1:] != ordered[:-1]])
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -124,91 +133,172 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
-def count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
+def count_keys(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
     """``block``, ``part``, ``totals``: how often the corpus has each of a block's
     keys in one range, in their order; ``single``: words found once, told once per range."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(b.num_rows):
-                keys, times, order, _ = block_keys(b.column(1)[i].as_py(), unpack(b.column(2)[i].as_py(), "<u4"))
-                keys, times = keys[order], times[order].astype("<u4")
-                part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype("i8")
-                starts = np.flatnonzero(np.diff(part, prepend=-1))
-                steps = np.diff(keys, prepend=np.uint64(0))
-                steps[starts] = keys[starts]
-                ends = [*starts[1:].tolist(), len(keys)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[starts]), pa.array([b.column(0)[i].as_py()] * len(starts), pa.int64()),
-                     pa.array([pack(steps[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary()),
-                     pa.array([pack(times[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary())], ["part", "block", "steps", "times"])
+                for found in block_keys(b.column(1)[i].as_py(), unpack(b.column(2)[i].as_py(), "<u4"), bits):
+                    found.sort()
+                    at = np.flatnonzero(firsts(found))
+                    keys, times = found[at], np.diff(at, append=len(found)).astype("<u4")
+                    part = (keys / ((1 + REACH) << bits) * ranges).astype("i8")
+                    starts = np.flatnonzero(firsts(part))
+                    steps = np.diff(keys, prepend=np.uint64(0))
+                    steps[starts] = keys[starts]
+                    ends = [*starts[1:].tolist(), len(keys)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part[starts]), pa.array([b.column(0)[i].as_py()] * len(starts), pa.int64()), pa.array(keys[starts].astype("i8")),
+                         pa.array([pack(steps[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary()),
+                         pa.array([pack(times[a:z]) for a, z in zip(starts.tolist(), ends)], pa.binary())], ["part", "block", "first", "steps", "times"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches):
             keys = [np.cumsum(unpack(r["steps"], "<u8"), dtype="<u8") for r in rows]
             found, where = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(where, np.concatenate([unpack(r["times"], "<u4") for r in rows])).astype("<i8")
-            single = int(((totals == 1) & (found & np.uint64(1) == 1)).sum())
+            single = int(((totals == 1) & (found < 1 << bits)).sum())
             cuts = np.cumsum([0, *map(len, keys)]).tolist()
             for k, (r, a, z) in enumerate(zip(rows, cuts, cuts[1:])):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["block"]], pa.int64()), pa.array([r["part"]], pa.int64()), pa.array([pack(totals[where[a:z]])], pa.binary()),
-                     pa.array([0 if k else single], pa.int64())], ["block", "part", "totals", "single"])
-
-    sent = blocks.select("block", "words", "sequence").mapInArrow(send, "part long, block long, steps binary, times binary")
-    return sent.repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(add, "block long, part long, totals binary, single long")
-
-
-def log_probabilities(words: bytes, sequence: np.ndarray, totals: np.ndarray, facts: dict, prior: float) -> np.ndarray:
-    """Of each word in ``sequence``; 0 at the edges. ``totals`` are those of the block's keys, in order."""
-    keys, _, order, where = block_keys(words, sequence)
-    n = np.empty(len(keys))
-    n[order] = totals
-    vocabulary = words.split(b" ")
-    spelled = np.array([facts["spelling"][np.frombuffer(w, "u1")].sum() for w in vocabulary]) + facts["spelling"][256]
-    new = (facts["single"] + 1) / (facts["n_words"] + 1)  # the chance of a word found nowhere else
-    alone = (1 - new) * (n[:len(vocabulary)] - 1) / max(1, facts["n_words"] - 1)
-    with np.errstate(divide="ignore"):
-        alone = np.logaddexp(np.log(np.maximum(alone, 0)), np.log(new) + spelled)  # a long word's spelling can be too rare for a float
-    at = np.flatnonzero(sequence != EDGE)
-    frequency = np.exp(alone)[sequence[at]]
-    seen, none = np.zeros(len(at)), np.zeros(len(at))
-    for d, weight in enumerate(WEIGHTS, 1):
-        pairs = n[where[d - 1]]
-        around = n[:len(vocabulary)].copy()
-        around[EDGE] = facts["edges"][d - 1]
-        for neighbour, pair in ((at - d, at - d), (at + d, at)):
-            others = around[sequence[neighbour]] - 1 + prior
-            seen += weight * (pairs[pair] - 1) / others
-            none += weight * prior / others
-    out = np.zeros(len(sequence))
-    with np.errstate(divide="ignore"):
-        out[at] = np.where(seen > 0, np.log(seen + none * frequency), np.log(none) + alone[sequence[at]])
-    return out
-
-
-def score(blocks: DataFrame, totals: DataFrame, facts: dict, prior: float) -> DataFrame:
-    """``id``, ``n_words`` and ``sum``, the log-probability, per document."""
+                    [pa.array([r["block"]], pa.int64()), pa.array([r["first"]], pa.int64()), pa.array([pack(totals[where[a:z]])], pa.binary()),
+                     pa.array([0 if k else single], pa.int64())], ["block", "first", "totals", "single"])
+
+    sent = blocks.select("block", "words", "sequence").mapInArrow(send, "part long, block long, first long, steps binary, times binary")
+    return sent.repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(add, "block long, first long, totals binary, single long")
+
+
+def start_network() -> np.ndarray:
+    """All weights in a row: hidden units of small random weights, and experts that
+    get fixed shares until training makes the hidden units count."""
+    hidden = np.random.default_rng(7).normal(0, 0.5, (INPUTS, HIDDEN))
+    experts = np.zeros((HIDDEN + 1, EXPERTS))
+    experts[-1] = np.log([0.3, 0.3, 0.15, 0.15, 0.1])
+    return np.concatenate([hidden.ravel(), experts.ravel()])
+
+
+def layers(network: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return network[:INPUTS * HIDDEN].reshape(INPUTS, HIDDEN), network[INPUTS * HIDDEN:].reshape(HIDDEN + 1, EXPERTS)
+
+
+def shares(network: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden units for each row of ``inputs``, and how far each expert is trusted; a row's shares make 1."""
+    first, second = layers(network)
+    hidden = np.tanh(inputs @ first)
+    out = np.exp(hidden @ second[:-1] + second[-1])
+    return hidden, out / out.sum(1, keepdims=True)
+
+
+class Block:
+    """What the corpus knows about each word position of one block."""
+
+    def __init__(self, words: bytes, sequence: np.ndarray, totals: np.ndarray, facts: dict, prior: float):
+        """``totals`` are those of the block's keys, in order."""
+        self.sequence, self.prior = sequence, prior
+        self.at = np.flatnonzero(sequence != EDGE)
+        found, used = [], 0
+        for keys in block_keys(words, sequence, facts["bits"]):
+            order = np.argsort(keys)
+            nth = np.cumsum(firsts(keys[order])) - 1
+            n = np.empty(len(keys))
+            n[order] = totals[used:][nth]
+            used += nth[-1] + 1
+            found.append(n)
+        self.times, *self.pairs = found
+        spelled = np.array([facts["spelling"][np.frombuffer(w, "u1")].sum() for w in words.split(b" ")]) + facts["spelling"][256]
+        new = (facts["single"] + 1) / (facts["n_words"] + 1)  # the chance of a word found nowhere else
+        alone = np.maximum(0, (1 - new) * (self.times - 1) / max(1, facts["n_words"] - 1))
+        with np.errstate(divide="ignore"):
+            self.alone = np.logaddexp(np.log(alone), np.log(new) + spelled[sequence])  # a long word's spelling can be too rare for a float
+        self.edges = facts["edges"]
+
+    def look(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The network's inputs for the words at these places, and what each expert says:
+        the chance of the word is the first array plus the second times the word's frequency."""
+        inputs, seen, none = np.ones((len(at), INPUTS)), np.zeros((len(at), EXPERTS)), np.ones((len(at), EXPERTS))
+        expert = 0
+        for d in range(1, REACH + 1):
+            for near, pair in ((at - d, at - d), (at + d, at)):
+                edge = self.sequence[near] == EDGE
+                others = np.where(edge, self.edges[d - 1], self.times[near]) - 1
+                inputs[:, 2 * expert], inputs[:, 2 * expert + 1] = np.log1p(others) / 10, edge
+                seen[:, expert] = (self.pairs[d - 1][pair] - 1) / (others + self.prior)
+                none[:, expert] = self.prior / (others + self.prior)
+                expert += 1
+        return inputs, seen, none
+
+    def train(self, rate: float = 0.01) -> np.ndarray:
+        """A network that saw each word once, in steps spread over the whole block, by Adam's rule."""
+        network = start_network()
+        mean, square = np.zeros_like(network), np.zeros_like(network)
+        steps = -(-len(self.at) // STEP_WORDS)
+        for step in range(steps):
+            at = self.at[step::steps]
+            inputs, seen, none = self.look(at)
+            hidden, trust = shares(network, inputs)
+            chance = trust * (seen + none * np.exp(np.maximum(self.alone[at], -400))[:, None])
+            wrong = (trust - chance / chance.sum(1, keepdims=True)) / len(at)
+            back = wrong @ layers(network)[1][:-1].T * (1 - hidden ** 2)
+            slope = np.concatenate([(inputs.T @ back).ravel(), (hidden.T @ wrong).ravel(), wrong.sum(0)])
+            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+            network -= rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-8)
+        return network
+
+    def log_probabilities(self, network: np.ndarray) -> np.ndarray:
+        """Of the word at each place; 0 at the edges."""
+        out = np.zeros(len(self.sequence))
+        for i in range(0, len(self.at), 1 << 16):
+            at = self.at[i:i + (1 << 16)]
+            inputs, seen, none = self.look(at)
+            _, trust = shares(network, inputs)
+            with np.errstate(divide="ignore"):
+                out[at] = np.logaddexp(np.log((trust * seen).sum(1)), np.log((trust * none).sum(1)) + self.alone[at])
+        return out
+
+
+def read_block(rows: list[dict], facts: dict, prior: float) -> Block:
+    """From the row of the block itself and those of its totals."""
+    return Block(rows[0]["words"], unpack(rows[0]["sequence"], "<u4"), np.concatenate([unpack(r["totals"], "<i8") for r in rows[1:]]), facts, prior)
+
+
+def train_network(counted: DataFrame, facts: dict, prior: float) -> DataFrame:
+    """One row, ``network``: the mean of the blocks' networks, weighed by their words."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            block = read_block(rows, facts, prior)
+            yield pa.RecordBatch.from_arrays([pa.array([len(block.at)], pa.int64()), pa.array([block.train()], pa.list_(pa.float64()))], ["n", "network"])
+
+    trained = counted.mapInArrow(train, "n long, network array<double>").select("n", F.posexplode("network"))
+    # rounded, as the order of rows changes the last digits of a sum; blocks without words weigh a little, in case all are
+    mean = F.round(F.sum(F.col("col") * (F.col("n") + 1e-6)) / F.sum(F.col("n") + 1e-6), 6)
+    return trained.groupBy("pos").agg(mean.alias("weight")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "weight"))), lambda w: w["weight"]).alias("network"))
+
+
+def score(counted: DataFrame, facts: dict, prior: float) -> DataFrame:
+    """``id``, ``n_words`` and ``sum``, the log-probability, per document; ``counted`` has the ``network`` in each row."""
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, *rest in runs(batches):
-            sequence = unpack(first["sequence"], "<u4")
-            found = log_probabilities(first["words"], sequence, np.concatenate([unpack(r["totals"], "<i8") for r in rest]), facts, prior)
-            sizes = np.array(first["sizes"])
+        for rows in runs(batches):
+            found = read_block(rows, facts, prior).log_probabilities(np.array(rows[0]["network"]))
+            sizes = np.array(rows[0]["sizes"])
             starts = np.cumsum([REACH, *(sizes[:-1] + REACH)])
             sums = np.add.reduceat(found, starts)  # an empty text starts at an edge
-            yield pa.RecordBatch.from_arrays([pa.array(first["ids"], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["id", "n_words", "sum"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows[0]["ids"], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums)], ["id", "n_words", "sum"])
 
-    packed = blocks.select("block", F.lit(-1).cast("long").alias("part"), "ids", "sizes", "words", "sequence")
-    both = packed.unionByName(totals.select("block", "part", "totals"), allowMissingColumns=True)
-    return both.repartition(facts["blocks"], "block").sortWithinPartitions("block", "part").mapInArrow(rate, "id long, n_words long, sum double")
+    return counted.mapInArrow(rate, "id long, n_words long, sum double")
 
 
-def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prior: float = 100.0) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prior: float = 10.0,
+                      network: np.ndarray | None = None) -> DataFrame:
     """One row per document: its id, ``n_words``, ``log_probability`` (the sum over
     all words) and ``per_word``, their mean, null for a text without words.
 
-    The words' frequencies count as much as ``prior`` occurrences of a neighbour.
+    To each neighbour, the words' frequencies count as much as ``prior`` occurrences.
+    A ``network`` that is given is used as it is, without training.
     Null and empty texts have no words and score 0.
     """
     folder = new_folder(docs.sparkSession, "lm")
@@ -220,10 +310,15 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for byte, n in blocks.select(F.posexplode("letters")).groupBy("pos").agg(F.sum("col")).collect():  # 256 at most
         letters[byte] += n
     letters[256] += n_words or 0  # a word's end
-    ranges = 1 + REACH * (n_words or 0) // RANGE_KEYS
-    totals = keep(count_keys(blocks, ranges), folder, "totals")
-    facts = {"blocks": max(1, n_blocks), "n_words": n_words or 0, "edges": edges, "spelling": np.log(letters / letters.sum()),
+    bits = key_bits(n_words or 0)
+    totals = keep(count_keys(blocks, 1 + (1 + REACH) * (n_words or 0) // RANGE_KEYS, bits), folder, "totals")
+    facts = {"bits": bits, "n_words": n_words or 0, "edges": edges, "spelling": np.log(letters / letters.sum()),
              "single": totals.agg(F.sum("single")).first()[0] or 0}
-    return score(blocks, totals, facts, prior).select(
+    packed = blocks.select("block", F.lit(-1).cast("long").alias("first"), "ids", "sizes", "words", "sequence")
+    # training and scoring read the same shuffle
+    counted = (packed.unionByName(totals.select("block", "first", "totals"), allowMissingColumns=True)
+               .repartition(max(1, n_blocks), "block").sortWithinPartitions("block", "first"))
+    weights = train_network(counted, facts, prior).scalar() if network is None else F.array(*map(F.lit, network.tolist()))
+    return score(counted.withColumn("network", weights), facts, prior).select(
         F.col("id").alias(id_col), "n_words", F.col("sum").alias("log_probability"),
         F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("per_word"))

@@ -192,8 +192,9 @@ def test_pseudo_likelihood(spark, root, documents):
     assert all(r["per_word"] is None and r["log_probability"] == 0 for r in found if not r["n_words"])
 
 
-def likelihoods(texts, prior=100):
+def likelihoods(texts, network, prior=10):
     """Each text's score from plain counts of all words and of all pairs one and two places apart."""
+    hidden, experts = network[:9 * 16].reshape(9, 16), network[9 * 16:].reshape(17, 5)
     texts = [[w.encode() for w in WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))] for t in texts]
     words, pairs, edges = Counter(w for t in texts for w in t), Counter(), [sum(min(len(t), d) for t in texts) for d in (1, 2)]
     for t in texts:
@@ -210,12 +211,14 @@ def likelihoods(texts, prior=100):
             spelled = np.log(new) + sum(np.log(letters[b] / letters.total()) for b in [*w, 256])
             known = (1 - new) * (words[w] - 1) / max(1, n - 1)
             alone = np.logaddexp(np.log(known), spelled) if known else spelled
-            seen = none = 0
-            for d, weight in ((1, 1 / 3), (2, 1 / 6)):
+            views, inputs = [], []
+            for d in (1, 2):
                 for near, pair in ((padded[i - d], (d, padded[i - d], w)), (padded[i + d], (d, w, padded[i + d]))):
-                    others = (edges[d - 1] if near is None else words[near]) - 1 + prior
-                    seen += weight * (pairs[pair] - 1) / others
-                    none += weight * prior / others
+                    others = (edges[d - 1] if near is None else words[near]) - 1
+                    views.append(((pairs[pair] - 1) / (others + prior), prior / (others + prior)))
+                    inputs += [np.log(1 + others) / 10, near is None]
+            trust = np.exp(np.append(np.tanh(np.array([*inputs, 1]) @ hidden), 1) @ experts)
+            seen, none = trust / trust.sum() @ np.array([*views, (0, 1)])
             total += np.logaddexp(np.log(seen), np.log(none) + alone) if seen > 1e-15 else np.log(none) + alone
         yield total
 
@@ -223,13 +226,26 @@ def likelihoods(texts, prior=100):
 def test_pseudo_likelihood_counts_every_word(spark, root, documents, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 20_000)
     monkeypatch.setattr(lm_scoring, "RANGE_KEYS", 50_000)
-    found = rows(queries.pseudo_likelihood_job(spark, root))
-    want = [(order(d), s) for (d, _, _), s in zip(documents, likelihoods([t for _, t, _ in documents]))]
+    network = np.random.default_rng(3).normal(size=9 * 16 + 17 * 5)
+    found = rows(lm_scoring.pseudo_likelihood(spark.read.parquet(f"{root}/documents.parquet"), network=network))
+    want = [(order(d), s) for (d, _, _), s in zip(documents, likelihoods([t for _, t, _ in documents], network))]
     found = sorted((order(r["doc_id"]), r["log_probability"]) for r in found)
     assert [d for d, _ in found] == [d for d, _ in sorted(want)]
     assert np.allclose([s for _, s in found], [s for _, s in sorted(want)], rtol=1e-9)
 
 
+def test_training_learns_which_neighbour_to_trust(spark, monkeypatch):
+    # made-up texts: a word follows from the one two places before it, the one between is noise
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 30_000)
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"cause{n} noise{m} effect{n} noise{k} noise{j}" for n, m, k, j in rng.integers(0, 50, (40, 4))) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trained, again, fixed = (sum(r["log_probability"] for r in rows(lm_scoring.pseudo_likelihood(docs, network=n)))
+                             for n in (None, None, lm_scoring.start_network()))
+    assert trained == pytest.approx(again, rel=1e-9)
+    assert trained / 200_000 > fixed / 200_000 + 0.1
+
+
 def test_rare_words_are_predicted_from_both_sides(spark):
     # made-up words: 6,000 pairs, each found three times, so that no pair is among the most frequent
     texts = [f"left{i} right{i}" for i in range(6000)] * 3 + [f"left{i} right{i + 1}" for i in range(100)]
