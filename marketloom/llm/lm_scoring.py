@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ STEP_WORDS = 2048
 
 def pack(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on: small numbers compress well."""
-    return numbers.view("u1").reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return zstandard.compress(numbers.view("u1").reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(size, -1).T).reshape(-1).view(kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "u1").reshape(size, -1).T).reshape(-1).view(kind)
 
 
 def pack_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -74,7 +75,7 @@ def pack_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             letters = np.bincount(np.frombuffer(b"".join(words), "u1"), times, 256).astype("i8")
             return pa.RecordBatch.from_arrays(
                 [pa.array([block], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
-                 pa.array([b" ".join(words)], pa.binary()), pa.array([pack(sequence)], pa.binary()), pa.array([letters], pa.list_(pa.int64()))],
+                 pa.array([zstandard.compress(b" ".join(words), 1)], pa.binary()), pa.array([pack(sequence)], pa.binary()), pa.array([letters], pa.list_(pa.int64()))],
                 ["block", "ids", "sizes", "words", "sequence", "letters"])
 
         known[b""]
@@ -133,6 +134,16 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
+def order_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The places of the keys, which have so many bits, in their order."""
+    places = len(keys).bit_length()
+    if bits + places > 64:
+        return np.argsort(keys)
+    # sorting numbers is several times faster than sorting their places
+    both = np.sort(keys << np.uint64(places) | np.arange(len(keys), dtype="<u8"))
+    return (both & np.uint64((1 << places) - 1)).astype("i8")
+
+
 def count_keys(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
     """``block``, ``part``, ``totals``: how often the corpus has each of a block's
     keys in one range, in their order; ``single``: words found once, told once per range."""
@@ -140,7 +151,7 @@ def count_keys(blocks: DataFrame, ranges: int, bits: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(b.num_rows):
-                for found in block_keys(b.column(1)[i].as_py(), unpack(b.column(2)[i].as_py(), "<u4"), bits):
+                for found in block_keys(zstandard.decompress(b.column(1)[i].as_py()), unpack(b.column(2)[i].as_py(), "<u4"), bits):
                     found.sort()
                     at = np.flatnonzero(firsts(found))
                     keys, times = found[at], np.diff(at, append=len(found)).astype("<u4")
@@ -184,11 +195,11 @@ def layers(network: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shares(network: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden units for each row of ``inputs``, and how far each expert is trusted; a row's shares make 1."""
+    """The hidden units for each column of ``inputs``, and how far each expert is trusted; a column's shares make 1."""
     first, second = layers(network)
-    hidden = np.tanh(inputs @ first)
-    out = np.exp(hidden @ second[:-1] + second[-1])
-    return hidden, out / out.sum(1, keepdims=True)
+    hidden = np.tanh(first.T @ inputs)
+    out = np.exp(second[:-1].T @ hidden + second[-1][:, None])
+    return hidden, out / out.sum(0)
 
 
 class Block:
@@ -200,67 +211,72 @@ class Block:
         self.at = np.flatnonzero(sequence != EDGE)
         found, used = [], 0
         for keys in block_keys(words, sequence, facts["bits"]):
-            order = np.argsort(keys)
+            order = order_of(keys, facts["bits"] + REACH)
             nth = np.cumsum(firsts(keys[order])) - 1
             n = np.empty(len(keys))
             n[order] = totals[used:][nth]
             used += nth[-1] + 1
             found.append(n)
-        self.times, *self.pairs = found
-        spelled = np.array([facts["spelling"][np.frombuffer(w, "u1")].sum() for w in words.split(b" ")]) + facts["spelling"][256]
+        times, *self.pairs = found
+        letters = np.frombuffer(words + b" ", "u1")
+        ends = np.flatnonzero(letters == ord(" "))
+        self.alone = np.empty(len(ends))  # of each distinct word: the logarithm of its frequency
+        self.alone[sequence] = times
+        self.near = []  # of the word at each place, as a neighbour: the network's two inputs, and one occurrence's weight
+        for edge in facts["edges"]:
+            others = self.alone - 1
+            others[EDGE] = edge - 1
+            self.near.append([(np.log1p(others) / 10)[sequence], (sequence == EDGE).astype(float), (1 / (others + prior))[sequence]])
+        spelled = np.add.reduceat(np.where(letters == ord(" "), facts["spelling"][256], facts["spelling"][letters]), np.append(0, ends[:-1] + 1))
         new = (facts["single"] + 1) / (facts["n_words"] + 1)  # the chance of a word found nowhere else
-        alone = np.maximum(0, (1 - new) * (self.times - 1) / max(1, facts["n_words"] - 1))
         with np.errstate(divide="ignore"):
-            self.alone = np.logaddexp(np.log(alone), np.log(new) + spelled[sequence])  # a long word's spelling can be too rare for a float
-        self.edges = facts["edges"]
+            known = np.log(np.maximum(0, (1 - new) * (self.alone - 1) / max(1, facts["n_words"] - 1)))
+        self.alone = np.logaddexp(known, np.log(new) + spelled)  # a long word's spelling can be too rare for a float
 
     def look(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The network's inputs for the words at these places, and what each expert says:
         the chance of the word is the first array plus the second times the word's frequency."""
-        inputs, seen, none = np.ones((len(at), INPUTS)), np.zeros((len(at), EXPERTS)), np.ones((len(at), EXPERTS))
+        inputs, seen, none = np.ones((INPUTS, len(at))), np.zeros((EXPERTS, len(at))), np.ones((EXPERTS, len(at)))
         expert = 0
-        for d in range(1, REACH + 1):
+        for d, ((times, edge, weight), pairs) in enumerate(zip(self.near, self.pairs), 1):
             for near, pair in ((at - d, at - d), (at + d, at)):
-                edge = self.sequence[near] == EDGE
-                others = np.where(edge, self.edges[d - 1], self.times[near]) - 1
-                inputs[:, 2 * expert], inputs[:, 2 * expert + 1] = np.log1p(others) / 10, edge
-                seen[:, expert] = (self.pairs[d - 1][pair] - 1) / (others + self.prior)
-                none[:, expert] = self.prior / (others + self.prior)
+                inputs[2 * expert], inputs[2 * expert + 1] = times[near], edge[near]
+                weights = weight[near]
+                seen[expert], none[expert] = (pairs[pair] - 1) * weights, self.prior * weights
                 expert += 1
         return inputs, seen, none
 
     def train(self, rate: float = 0.01) -> np.ndarray:
-        """A network that saw each word once, in steps spread over the whole block, by Adam's rule."""
+        """A network that saw each word once, by Adam's rule."""
         network = start_network()
         mean, square = np.zeros_like(network), np.zeros_like(network)
-        steps = -(-len(self.at) // STEP_WORDS)
-        for step in range(steps):
-            at = self.at[step::steps]
+        for step, i in enumerate(range(0, len(self.at), STEP_WORDS), 1):
+            at = self.at[i:i + STEP_WORDS]
             inputs, seen, none = self.look(at)
             hidden, trust = shares(network, inputs)
-            chance = trust * (seen + none * np.exp(np.maximum(self.alone[at], -400))[:, None])
-            wrong = (trust - chance / chance.sum(1, keepdims=True)) / len(at)
-            back = wrong @ layers(network)[1][:-1].T * (1 - hidden ** 2)
-            slope = np.concatenate([(inputs.T @ back).ravel(), (hidden.T @ wrong).ravel(), wrong.sum(0)])
+            chance = trust * (seen + none * np.exp(np.maximum(self.alone[self.sequence[at]], -400)))
+            wrong = (trust - chance / chance.sum(0)) / len(at)
+            back = layers(network)[1][:-1] @ wrong * (1 - hidden ** 2)
+            slope = np.concatenate([(inputs @ back.T).ravel(), (hidden @ wrong.T).ravel(), wrong.sum(1)])
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-            network -= rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-8)
+            network -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         return network
 
     def log_probabilities(self, network: np.ndarray) -> np.ndarray:
         """Of the word at each place; 0 at the edges."""
         out = np.zeros(len(self.sequence))
-        for i in range(0, len(self.at), 1 << 16):
-            at = self.at[i:i + (1 << 16)]
+        for i in range(0, len(self.at), STEP_WORDS):
+            at = self.at[i:i + STEP_WORDS]
             inputs, seen, none = self.look(at)
             _, trust = shares(network, inputs)
             with np.errstate(divide="ignore"):
-                out[at] = np.logaddexp(np.log((trust * seen).sum(1)), np.log((trust * none).sum(1)) + self.alone[at])
+                out[at] = np.logaddexp(np.log((trust * seen).sum(0)), np.log((trust * none).sum(0)) + self.alone[self.sequence[at]])
         return out
 
 
 def read_block(rows: list[dict], facts: dict, prior: float) -> Block:
     """From the row of the block itself and those of its totals."""
-    return Block(rows[0]["words"], unpack(rows[0]["sequence"], "<u4"), np.concatenate([unpack(r["totals"], "<i8") for r in rows[1:]]), facts, prior)
+    return Block(zstandard.decompress(rows[0]["words"]), unpack(rows[0]["sequence"], "<u4"), np.concatenate([unpack(r["totals"], "<i8") for r in rows[1:]]), facts, prior)
 
 
 def train_network(counted: DataFrame, facts: dict, prior: float) -> DataFrame:
