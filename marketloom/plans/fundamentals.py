@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import safe_divide
+from ..functions.expressions import safe_divide, snake_case
 from ..operators import fundamentals as fu
 from ..operators import indicators as ind
 from ..operators import statements as st_ops
 from ..operators import timeline
-from .panel import curated_statements, daily_bars, panel
+from .panel import PANEL_COLUMNS, curated_statements, daily_bars, landed_panel_bars
 
 PERIOD_KEYS = ["ticker", "period_end"]
 BAR_KEYS = ["ticker", "date"]
@@ -97,29 +97,41 @@ def lagged_features_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*BAR_KEYS, *[f"{c}_lag_{k}" for c in cols for k in (1, 2, 3, 5, 10, 20)])
 
 
+def with_items(bars: DataFrame, curated: DataFrame) -> DataFrame:
+    """``panel_bars`` with a column for each line item that the formulas read.
+
+    The items are looked up once per fiscal period, and the bars never carry
+    the whole map of statement values.
+    """
+    items = [fu.map_getter(s, i).alias(snake_case(i)) for s, i in st_ops.FORMULA_ITEMS]
+    per_period = timeline.matched_statement_values(bars, curated).select(*PERIOD_KEYS, *items)
+    return bars.join(per_period, PERIOD_KEYS, "left")
+
+
 def feature_frame(pn: DataFrame) -> DataFrame:
     """Every fundamental feature on the panel, as training and scoring use them.
 
-    Ratios from the bar's statement values, valuation from its close, growth
-    rates and the F-score over the ticker's bars, plus the Altman Z-score.
+    Ratios from the bar's line items (see ``with_items``), valuation from its
+    close, growth rates and the F-score over the ticker's bars, plus the Altman
+    Z-score.
     """
-    g = fu.map_getter
+    g = fu.wide_getter
     cols = {}
     for block in (fu.per_share, fu.margins, fu.liquidity, fu.leverage, fu.returns,
                   fu.cash_flow, fu.expense_totals, fu.altman_z):
         cols.update(block(g))
     cols.update({k: v for k, v in fu.valuation(g).items() if k not in cols})
     cols.update({k: v for k, v in fu.dividend(g).items()})
-    df = pn.withColumns(cols)
-    df = fu.sticky_growth(df, g("income_stmt", "Total Revenue"))
+    # the windows come first, while the rows are narrow
+    df = fu.sticky_growth(pn, g("income_stmt", "Total Revenue"))
     df = fu.period_growth(df, {"revenue_yoy_growth": g("income_stmt", "Total Revenue"),
                                "net_income_yoy_growth": g("income_stmt", "Net Income")})
-    df = fu.piotroski(df)
-    return df
+    df = fu.piotroski(df, g)
+    over_bars = [c for c in df.columns if c not in pn.columns]
+    return df.select(*[c for c in PANEL_COLUMNS if c in pn.columns], *[c.alias(n) for n, c in cols.items()], *over_bars)
 
 
 def fundamental_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The panel keys with the full fundamental feature set."""
-    df = feature_frame(panel(spark, root))
-    drop = [c for c in df.columns if c in ("open", "high", "low", "volume", "statement_values")]
-    return df.drop(*drop)
+    df = feature_frame(with_items(landed_panel_bars(spark, root), curated_statements(spark, root)))
+    return df.drop("open", "high", "low", "volume")

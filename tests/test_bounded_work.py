@@ -52,3 +52,10 @@ def test_statement_values_join_in_the_order_of_the_year_folders(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "Sort [" not in above_join
+
+
+def test_fundamental_features_do_not_move_whole_maps(spark):
+    bars, curated = bars_and_statements(spark)
+    found = fundamentals.with_items(bars, curated)
+    assert "statement_values" not in found.columns
+    assert {(r["date"] > DAY + datetime.timedelta(400), r["net_income"]) for r in found.collect()} == {(False, None), (True, 5.0)}
