@@ -59,3 +59,18 @@ def test_fundamental_features_do_not_move_whole_maps(spark):
     found = fundamentals.with_items(bars, curated)
     assert "statement_values" not in found.columns
     assert {(r["date"] > DAY + datetime.timedelta(400), r["net_income"]) for r in found.collect()} == {(False, None), (True, 5.0)}
+
+
+def test_exact_quantiles_sort_only_values_near_them(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=50_000)
+    stored = []
+    monkeypatch.setattr(profiling, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    found = profiling.exact_quantiles(spark.createDataFrame([(float(v),) for v in x], "x double"), ["x"])
+    assert [found["x", p] for p in profiling.QUARTILES] == [float(np.quantile(x, p)) for p in profiling.QUARTILES]
+    assert max(df.count() for df in stored) < 1000
+
+
+def test_a_bracket_without_the_rank_is_noticed(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "_brackets", lambda df, cols, probs: {"x": [(90.0, 91.0)]})
+    rows = spark.createDataFrame([(float(v),) for v in range(101)], "x double")
+    assert profiling.exact_quantiles(rows, ["x"]) == {("x", 0.25): 25.0, ("x", 0.5): 50.0, ("x", 0.75): 75.0}
