@@ -80,3 +80,8 @@ def test_pages_are_parsed_a_few_at_a_time(spark):
     landed = spark.createDataFrame([(1, "A.L", "<p>")], "page_id long, ticker string, html string")
     for found in (pages.extract_statement_cells(landed), pages.extract_index_codes(landed)):
         assert "BatchEvalPython" in plan(found) and "InPandas" not in plan(found)
+
+
+def test_payloads_are_decoded_a_few_at_a_time(spark):
+    found = snapshots.with_decoded(spark.createDataFrame([("{}",)], "payload string"))
+    assert "BatchEvalPython" in plan(found) and "ArrowEvalPython" not in plan(found)
