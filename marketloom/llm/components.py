@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from .storage import keep
 
+#: Edges that a task writes at most, and tasks that write however few edges. Without the latter, each
+#: step would write a file for every shuffle partition, and a task starts processes for every file.
+EDGES_PER_TASK, FEW_TASKS = 100_000, 8
+
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``(node, label)`` for every node of ``edges`` (columns ``a`` and ``b``, long);
@@ -21,6 +25,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     def tidy(df: DataFrame) -> DataFrame:
         return df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return keep(tidy(df).coalesce(max(FEW_TASKS, -(-seen[0] // EDGES_PER_TASK))), folder, name)
+
     def mark(df: DataFrame):
         return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
@@ -31,10 +38,10 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         both = current.select("a", "b").union(current.select(F.col("b"), F.col("a")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = keep(tidy(large), folder, f"edges-{step}-large")
+        large = store(large, f"edges-{step}-large")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m"))
-        current = keep(tidy(small), folder, f"edges-{step}")
+        current = store(small, f"edges-{step}")
         now = mark(current)
         if now == seen:
             break

@@ -6,10 +6,12 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketloom.operators import profiling, timeline
-from marketloom.plans import exports, fundamentals
+from marketloom.llm.components import FEW_TASKS, connected_components
+from marketloom.llm.storage import new_folder
+from marketloom.operators import indicators, profiling, timeline
+from marketloom.plans import exports, fundamentals, model, panel_updates
 from marketloom.session import cut_lineage, table_dir
-from marketloom.sources import pages, snapshots
+from marketloom.sources import landing, pages, snapshots
 from marketloom.sources.sinks import latest_version
 
 DAY = datetime.date(2022, 1, 3)
@@ -85,3 +87,18 @@ def test_pages_are_parsed_a_few_at_a_time(spark):
 def test_payloads_are_decoded_a_few_at_a_time(spark):
     found = snapshots.with_decoded(spark.createDataFrame([("{}",)], "payload string"))
     assert "BatchEvalPython" in plan(found) and "ArrowEvalPython" not in plan(found)
+
+
+def test_linked_nodes_are_stored_in_few_files(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        folder = new_folder(spark, "components-test")
+        edges = spark.range(1, 200).selectExpr("id AS a", "id - id % 10 AS b")
+        found = {r["node"]: r["label"] for r in connected_components(edges, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {n: n - n % 10 for n in range(200)}
+    files = os.listdir(f"{folder}/edges-1".removeprefix("file:"))
+    assert 0 < sum(f.startswith("part-") for f in files) <= FEW_TASKS
