@@ -102,3 +102,12 @@ def test_linked_nodes_are_stored_in_few_files(spark):
     assert found == {n: n - n % 10 for n in range(200)}
     files = os.listdir(f"{folder}/edges-1".removeprefix("file:"))
     assert 0 < sum(f.startswith("part-") for f in files) <= FEW_TASKS
+
+
+def test_json_documents_share_files(spark, tmp_path, monkeypatch):
+    bars = spark.createDataFrame([(f"{i}.L", DAY, *[1.5] * len(exports.SPLIT_COLUMNS)) for i in range(50)],
+                                 ["ticker", "date", *exports.SPLIT_COLUMNS])
+    monkeypatch.setattr(exports, "daily_bars", lambda *_: bars)
+    found = exports.export_split_json_job(spark, str(tmp_path)).collect()
+    assert {(r["ticker"], r["n_rows"]) for r in found} == {(f"{i}.L", 1) for i in range(50)}
+    assert len(os.listdir(table_dir(spark, str(tmp_path), "split_json").removeprefix("file:"))) < 50
