@@ -111,3 +111,15 @@ def test_json_documents_share_files(spark, tmp_path, monkeypatch):
     found = exports.export_split_json_job(spark, str(tmp_path)).collect()
     assert {(r["ticker"], r["n_rows"]) for r in found} == {(f"{i}.L", 1) for i in range(50)}
     assert len(os.listdir(table_dir(spark, str(tmp_path), "split_json").removeprefix("file:"))) < 50
+
+
+def test_long_averages_do_not_add_up_their_whole_window_for_every_bar(spark):
+    closes = [float(d % 7) if d != 120 else None for d in range(400)]
+    bars = spark.createDataFrame([("A.L", DAY + datetime.timedelta(d), c) for d, c in enumerate(closes)], "ticker string, date date, close double")
+    found = indicators.moving_averages(bars)
+    assert "-199" not in plan(found) and "-49" not in plan(found)
+    for d, r in enumerate(found.orderBy("date").collect()):
+        for n in (50, 200):
+            window = closes[max(0, d - n + 1):d + 1]
+            want = None if len(window) < n or None in window else np.mean(window)
+            assert r[f"sma_{n}"] == want or abs(r[f"sma_{n}"] - want) < 1e-12
