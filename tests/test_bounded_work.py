@@ -123,3 +123,12 @@ def test_long_averages_do_not_add_up_their_whole_window_for_every_bar(spark):
             window = closes[max(0, d - n + 1):d + 1]
             want = None if len(window) < n or None in window else np.mean(window)
             assert r[f"sma_{n}"] == want or abs(r[f"sma_{n}"] - want) < 1e-12
+
+
+def test_price_models_need_neither_insider_trades_nor_indicators(spark, monkeypatch):
+    def unread(*_):
+        raise AssertionError("not needed")
+    monkeypatch.setattr(landing, "read_insider_trades", unread)
+    monkeypatch.setattr(indicators, "rsi", unread)
+    rows, states = model.price_panel(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert rows.count() > 0 and states.count() == rows.select("state").distinct().count()
