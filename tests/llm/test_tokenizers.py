@@ -42,3 +42,20 @@ def test_forgetting_changes_nothing(tokenizer, monkeypatch):
     text = " ".join(f"word{i % 5}, unlikely{i}" for i in range(500))
     assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert max(len(own.memory), len(own.memory.older), len(own.known)) <= 3
+
+
+def test_new_chunks_go_to_the_library_together(tokenizer):
+    own, library = LibraryEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), tokenizer("byte_bpe_50k.json")
+    calls, batch = [], own.tokenizer.encode_batch_fast
+
+    class Counted:
+        encode = own.tokenizer.encode
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return batch(texts, **options)
+
+    own.tokenizer = Counted()
+    for text in (" ".join(f"word{i % 50},\nit's{i % 7}" for i in range(500)), "one  two", "one word1,\nit's1 two "):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert calls == [1]
