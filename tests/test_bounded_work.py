@@ -131,3 +131,24 @@ def test_price_models_need_neither_insider_trades_nor_indicators(spark, monkeypa
     monkeypatch.setattr(indicators, "rsi", unread)
     rows, states = model.price_panel(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert rows.count() > 0 and states.count() == rows.select("state").distinct().count()
+
+
+def test_quantile_ranges_are_found_without_merging_sketches(spark):
+    x = np.concatenate([np.random.default_rng(2).normal(size=20_000) * 1000, [0.0, -0.0, np.inf, np.nan, 5e-324, -1.7e308]])
+    rows = cut_lineage(spark.createDataFrame([(float(v), None, 7) for v in x], "x double, none double, same int"))
+    near = profiling._brackets(rows, ["x", "none", "same"], profiling.QUARTILES)
+    finite = np.sort(x[np.isfinite(x)])
+    for p in profiling.QUARTILES:
+        held = finite[int(p * (len(finite) - 1))]
+        low, high = next(r for r in near["x"] if r[0] <= held <= r[1])
+        assert np.count_nonzero((finite >= low) & (finite <= high)) < len(finite) / 200
+    assert near["none"] == [] and near["same"] == [(7.0, 7.0)] and near["x"] == sorted(near["x"])
+    found = profiling.exact_quantiles(rows, ["x", "none", "same"])
+    assert found == {(c, p): v for p in profiling.QUARTILES for c, v in (("x", float(np.quantile(finite, p))), ("none", None), ("same", 7.0))}
+
+
+def test_quantile_ranges_need_no_sketch(spark, monkeypatch):
+    def unused(*_):
+        raise AssertionError("one task would merge the sketches of all others")
+    monkeypatch.setattr(F, "percentile_approx", unused)
+    assert profiling.exact_quantiles(spark.range(5), ["id"]) == {("id", 0.25): 1.0, ("id", 0.5): 2.0, ("id", 0.75): 3.0}
